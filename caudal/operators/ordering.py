@@ -76,7 +76,7 @@ def rank_within(
     return out.drop("__pid", "__pos", "__first", "__off")
 
 
-_COMBINE = {"sum": F.sum, "max": F.max, "min": F.min}
+_COMBINE = {"sum": F.sum, "sum_before": F.sum, "max": F.max, "min": F.min}
 
 
 def running_aggregates(
@@ -89,8 +89,9 @@ def running_aggregates(
     """Add running aggregates over each ``by`` group in ``order``, current row included.
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind ``sum``, ``max`` or
-    ``min``; use ``("sum", lit(1))`` for a running count. Nulls are skipped as in SQL, and a
-    running sum is 0 (not null) before any non-null value.
+    ``min``; use ``("sum", lit(1))`` for a running count. Kind ``sum_before`` sums strictly
+    earlier rows only. Nulls are skipped as in SQL, and a running sum is 0 (not null) before
+    any non-null value.
     """
     by = list(by)
     order_cols = _cols(order)
@@ -104,9 +105,13 @@ def running_aggregates(
         .orderBy("__pos")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    w_before = w_local.rowsBetween(Window.unboundedPreceding, -1)
     local = s
     for name, (kind, _) in aggs.items():
-        local = local.withColumn(f"__l_{name}", _COMBINE[kind](f"__v_{name}").over(w_local))
+        if kind == "sum_before":
+            local = local.withColumn(f"__l_{name}", F.sum(f"__v_{name}").over(w_before))
+        else:
+            local = local.withColumn(f"__l_{name}", _COMBINE[kind](f"__v_{name}").over(w_local))
 
     totals = s.groupBy("__pid", *by).agg(
         *[_COMBINE[kind](f"__v_{name}").alias(f"__t_{name}") for name, (kind, _) in aggs.items()]
@@ -120,7 +125,7 @@ def running_aggregates(
     out = _null_safe_join(local, offsets, ["__pid", *by])
     for name, (kind, _) in aggs.items():
         lv, ov = F.col(f"__l_{name}"), F.col(f"__o_{name}")
-        if kind == "sum":
+        if kind in ("sum", "sum_before"):
             val = F.coalesce(lv, F.lit(0)) + F.coalesce(ov, F.lit(0))
         elif kind == "max":
             val = F.when(ov.isNull(), lv).when(lv.isNull(), ov).otherwise(F.greatest(lv, ov))

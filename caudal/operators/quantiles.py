@@ -32,7 +32,7 @@ def exact_quantiles(
 
     The quantile at p is ``x[f] + (h - f) * (x[f+1] - x[f])`` with ``h = (n - 1) p`` over the
     sorted non-null values (0-based), ``f = floor(h)``; null for an empty group.
-    Groups with no non-null value do not appear.
+    Groups with no non-null value do not appear; without ``by`` there is always one row.
     """
     by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
@@ -58,6 +58,9 @@ def exact_quantiles(
         frac = F.first(F.col(f"__h{i}")) - (F.first(F.col(f"__f{i}")) - 1)
         aggs.append(F.when(hi.isNull(), lo).otherwise(lo + frac * (hi - lo)).alias(names[i]))
     out = picked.groupBy(*by).agg(F.first("n").alias("n"), *aggs)
+    if not by:
+        # A global quantile always has exactly one row (nulls when there are no values).
+        out = df.sparkSession.range(1).join(out, F.lit(True), "left").drop("id")
     return out
 
 
