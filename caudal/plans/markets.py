@@ -198,9 +198,50 @@ def daily_returns_sharpe(s: DataFrame) -> DataFrame:
     return sharpe_table(r, "r", ["symbol"], names=("n", "mean_r", "std_pop", "sharpe"))
 
 
+def trend_classifier(s: DataFrame, test_from: str = "2024-07-01", passes: int = 10, batch: int = 32, seed: int = 42):
+    """Label ten-bar windows by the sign of their least-squares slope, train the trend CNN on
+    windows ending before ``test_from`` and score every window.
+
+    Returns (scored windows, loss per pass, model parameters)."""
+    from pyspark.sql import types as T
+
+    from caudal.operators import neural as N
+
+    win = windows(s)
+    win = win.withColumn("label", N.slope_sign_label(F.col("prices")))
+    win = win.withColumn("is_test", F.col("end_date") >= F.lit(test_from).cast("date"))
+    win = win.withColumn("x", N.window_standardize(F.col("prices")))
+    model = N.TrendCNN()
+    fit = N.train(win.where(~F.col("is_test")), model, x_col="x", y_col="label", rounds=passes, local_passes=1,
+                  batch=batch, lr=0.005, seed=seed)
+    p_up = N.score_udf(model, fit.params, T.DoubleType())(F.col("x"))
+    scored = win.withColumn("p_up", p_up).select(
+        "symbol", "end_date", F.col("label").cast("int").alias("label"), "is_test", "p_up",
+        F.when(F.col("p_up") > 0.5, 1).otherwise(0).alias("pred_up"),
+    )
+    return scored, fit.losses, (model, fit.params)
+
+
 # --------------------------------------------------------------------------- jobs and queries
 
 
+def trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trend_classifier(bars_series(spark, data_dir))[0]
+
+
+def run_trend_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    scored, losses, _ = trend_classifier(bars_series(spark, data_dir))
+    paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("scored", "loss", "accuracy")}
+    scored.write.mode("overwrite").parquet(paths["scored"])
+    spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], "pass int, loss double").write.mode(
+        "overwrite"
+    ).parquet(paths["loss"])
+    spark.read.parquet(paths["scored"]).where("is_test").agg(
+        F.avg((F.col("pred_up") == F.col("label")).cast("double")).alias("test_accuracy")
+    ).write.mode("overwrite").parquet(paths["accuracy"])
+    return paths
+
+
 def bars_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series(load_bars(spark, data_dir))
 
