@@ -289,3 +289,32 @@ def run_ledger_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
         paths["mean_hit_rate"]
     )
     return paths
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw bars stating what the upsert and the per-symbol series return.
+
+CURRENT_BARS = """SELECT symbol, bar_date, close, volume, ingested_at FROM price_bars
+QUALIFY row_number() OVER (PARTITION BY symbol, bar_date ORDER BY ingested_at DESC, close DESC NULLS LAST) = 1"""
+
+_SERIES_CTE = "cur AS (" + CURRENT_BARS + """),
+s AS (SELECT symbol, bar_date, close,
+        lag(close) OVER (PARTITION BY symbol ORDER BY bar_date) AS prev_close,
+        lead(close) OVER (PARTITION BY symbol ORDER BY bar_date) AS next_close,
+        lead(bar_date) OVER (PARTITION BY symbol ORDER BY bar_date) AS next_date
+      FROM cur WHERE close IS NOT NULL)"""
+
+NEXT_MOVES = "WITH " + _SERIES_CTE + """
+SELECT symbol, bar_date, close, next_date, next_close, next_close - close AS change FROM s WHERE next_close IS NOT NULL"""
+
+PRICE_SHARPE = "WITH " + _SERIES_CTE + """
+SELECT symbol, count(*) AS n, avg(close / prev_close - 1) AS mean_r, stddev_pop(close / prev_close - 1) AS std_pop,
+  CASE WHEN stddev_pop(close / prev_close - 1) <> 0 THEN avg(close / prev_close - 1) / stddev_pop(close / prev_close - 1) END AS sharpe
+FROM s WHERE prev_close IS NOT NULL GROUP BY symbol"""
+
+HIT_RATES = "WITH " + _SERIES_CTE + """,
+sig AS (SELECT *, CASE WHEN close > prev_close THEN 'BUY' WHEN close < prev_close THEN 'SELL' ELSE 'HOLD' END AS signal FROM s)
+SELECT symbol, count(*) AS n_signals,
+  count(*) FILTER (WHERE (signal = 'BUY' AND next_close > close) OR (signal = 'SELL' AND next_close < close)) AS n_hits,
+  count(*) FILTER (WHERE (signal = 'BUY' AND next_close > close) OR (signal = 'SELL' AND next_close < close)) / count(*) AS hit_rate
+FROM sig WHERE next_close IS NOT NULL AND signal <> 'HOLD' GROUP BY symbol"""

@@ -142,3 +142,36 @@ def approx_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(events(spark, data_dir))
 
 
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw log stating what the round-based queries return.
+
+_EVENTS_CTE = """ev AS (
+  SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY occurred_at, event_id) AS round
+  FROM (SELECT * FROM reward_log QUALIFY row_number() OVER (PARTITION BY event_id) = 1) WHERE reward IS NOT NULL
+)"""
+
+RUNNING_REWARDS = "WITH " + _EVENTS_CTE + """
+SELECT event_id, experiment, round,
+  sum(reward) OVER (PARTITION BY experiment ORDER BY round) AS cum_reward,
+  sum(reward) OVER (PARTITION BY experiment ORDER BY round) / round AS running_mean
+FROM ev"""
+
+PRIOR_MEANS = "WITH " + _EVENTS_CTE + """
+SELECT event_id, experiment, arm, round,
+  count(*) OVER w AS prior_n,
+  avg(reward) OVER w AS prior_mean
+FROM ev
+WINDOW w AS (PARTITION BY experiment, arm ORDER BY round ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+
+BETA_POSTERIORS = "WITH " + _EVENTS_CTE + """
+SELECT experiment, arm, 1.0 + count(*) FILTER (WHERE reward > 0) AS alpha,
+  1.0 + count(*) FILTER (WHERE NOT reward > 0) AS beta,
+  (1.0 + count(*) FILTER (WHERE reward > 0)) / (2.0 + count(*)) AS post_mean
+FROM ev GROUP BY experiment, arm"""
+
+ARM_FINAL_VALUES = "WITH " + _EVENTS_CTE + """,
+a AS (SELECT experiment, arm, count(*) AS n_plays, sum(reward) AS total_reward, avg(reward) AS mean_reward,
+        quantile_cont(reward, 0.5) AS median_reward FROM ev GROUP BY experiment, arm)
+SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY mean_reward DESC, arm) = 1 AS best FROM a"""
