@@ -1,10 +1,12 @@
 import os
+import sys
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+sys.path.insert(0, os.path.dirname(__file__))
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,8 +18,8 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.checkpoint.dir", scratch)
         .getOrCreate()
     )
@@ -41,29 +43,15 @@ def odd(data_root):
     return os.path.join(data_root, "odd")
 
 
-def duck(sf_dir, tables):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf_dir}/{t}.parquet')")
-    return con
-
-
-def rows(df, key):
-    out = [r.asDict() for r in df.collect()]
-    return sorted(out, key=lambda r: tuple((v is None, v) for v in (r[k] for k in key)))
+@pytest.fixture(scope="session")
+def con(sf):
+    from helpers import duck
 
+    return duck(sf)
 
-def close(a, b, tol=1e-9):
-    if a is None or b is None:
-        return a is None and b is None
-    if isinstance(a, float) or isinstance(b, float):
-        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
-    return a == b
 
+@pytest.fixture(scope="session")
+def odd_con(odd):
+    from helpers import duck
 
-def assert_frames_match(spark_rows, duck_rows, key, tol=1e-9):
-    assert len(spark_rows) == len(duck_rows), (len(spark_rows), len(duck_rows))
-    for a, b in zip(spark_rows, duck_rows):
-        for k in a:
-            assert close(a[k], b[k], tol), (k, a, b)
+    return duck(odd)
