@@ -1,7 +1,8 @@
 """Row numbers and running aggregates that stay parallel when one group holds most rows.
 
 A window ``partitionBy(key).orderBy(t)`` puts each key in a single task, so a key holding a
-third of a 100 TB table would run on one core. These operators instead range-partition on
+third of a 100 TB table would run on one core. Above a checked group size (``SINGLE_TASK_ROWS``,
+measured with one partial aggregation) these operators instead range-partition on
 ``(key, order...)``: Spark samples the composite key, so a hot key is cut into many
 partitions. Each partition computes its local positions or partial sums, a tiny table of
 per-(partition, key) totals is turned into offsets, and the offsets are joined back. The
@@ -19,6 +20,18 @@ from caudal.session import materialize, shuffle_partitions
 
 _POS_MASK = (1 << 33) - 1
 
+# Largest group (rows) that one task may hold for a plain window or an exact percentile
+# buffer. Above it the range-partitioned path splits the group across tasks.
+SINGLE_TASK_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, by: Sequence[str]) -> int:
+    """Row count of the largest ``by`` group (one partial aggregation; a scalar returns)."""
+    if not by:
+        return int(df.count())
+    v = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__group_rows")).agg(F.max("__group_rows")).first()[0]
+    return int(v or 0)
+
 
 def _cols(xs: Sequence[str | Column]) -> list[Column]:
     return [F.col(x) if isinstance(x, str) else x for x in xs]
@@ -63,6 +76,9 @@ def rank_within(
     With an empty ``by`` this is a global row number over the whole table.
     """
     by = list(by)
+    if num_partitions is None and largest_group(df, by) <= SINGLE_TASK_ROWS:
+        w = Window.partitionBy(*by).orderBy(*_cols(order))
+        return df.withColumn(name, F.row_number().over(w).cast("long"))
     order_cols = [F.col(b) for b in by] + _cols(order)
     s = _range_sorted(df, order_cols, num_partitions)
     firsts = s.groupBy("__pid", *by).agg(
@@ -76,6 +92,22 @@ def rank_within(
     return out.drop("__pid", "__pos", "__first", "__off")
 
 
+def _window_running(df: DataFrame, by: list[str], order: list[Column], aggs: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Running aggregates with one window per group, for groups that fit a task."""
+    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w_before = w.rowsBetween(Window.unboundedPreceding, -1)
+    out = df
+    for name, (kind, expr) in aggs.items():
+        if kind == "sum_before":
+            val = F.coalesce(F.sum(expr).over(w_before), F.lit(0))
+        elif kind == "sum":
+            val = F.coalesce(F.sum(expr).over(w), F.lit(0))
+        else:
+            val = _COMBINE[kind](expr).over(w)
+        out = out.withColumn(name, val)
+    return out
+
+
 _COMBINE = {"sum": F.sum, "sum_before": F.sum, "max": F.max, "min": F.min}
 
 
@@ -95,6 +127,8 @@ def running_aggregates(
     """
     by = list(by)
     order_cols = _cols(order)
+    if num_partitions is None and largest_group(df, by) <= SINGLE_TASK_ROWS:
+        return _window_running(df, by, order_cols, aggs)
     s = _range_sorted(df, [F.col(b) for b in by] + order_cols, num_partitions)
     for name, (_, expr) in aggs.items():
         s = s.withColumn(f"__v_{name}", expr)

@@ -1,8 +1,9 @@
 """Exact quantiles (linear interpolation between order statistics) that scale with skew.
 
 Spark's ``percentile`` aggregate keeps every value of a group in one buffer and merges the
-whole group in one task, which fails for a global median over billions of rows. Here the
-values are sorted once with a range partitioner (hot groups are cut across partitions),
+whole group in one task: fine while the largest group is below ``SINGLE_TASK_ROWS`` (checked
+with one partial aggregation), but not for a global median over billions of rows. Beyond
+that size the values are sorted once with a range partitioner (hot groups are cut across partitions),
 ranked with :func:`caudal.operators.ordering.rank_within`, and only the two order
 statistics around each requested position are kept. The result has one row per group.
 
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.operators.ordering import _null_safe_join, rank_within
+from caudal.operators.ordering import SINGLE_TASK_ROWS, _null_safe_join, largest_group, rank_within
 
 
 def exact_quantiles(
@@ -38,6 +39,15 @@ def exact_quantiles(
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     v = F.col(value) if isinstance(value, str) else value
     base = df.select(*by, v.cast("double").alias("__x")).where(F.col("__x").isNotNull())
+    if largest_group(base, by) <= SINGLE_TASK_ROWS:
+        # Every group fits one task: the native exact percentile (partial maps of value counts,
+        # merged per group) needs no sort.
+        pct = F.percentile(F.col("__x"), [float(p) for p in probs])
+        out = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), pct.alias("__q"))
+        out = out.select(*by, "n", *[F.col("__q")[i].alias(names[i]) for i in range(len(probs))])
+        if not by:
+            out = df.sparkSession.range(1).join(out, F.lit(True), "left").drop("id")
+        return out
     ranked = rank_within(base, by, [F.col("__x"), *[F.col(t) for t in tie_breaker]], name="__rk")
     sizes = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     # Rank positions needed by each probability: floor(h)+1 and floor(h)+2 (1-based).
