@@ -105,3 +105,16 @@ def test_elbow_k1_is_twice_rows(spark, sf):
     n = spark.read.parquet(f"{sf}/customer_revenue.parquet").select(F.countDistinct("key_id")).first()[0]
     assert abs(rows[1] - 2 * n) < 1e-6
     assert all(rows[k + 1] <= rows[k] * 1.01 for k in range(1, 10))
+
+
+def test_cell_methods_equal_pair_methods(spark):
+    from caudal.operators.density import cell_dbscan, cell_neighbor_counts
+
+    df, x = _points(spark, n=450, seed=11)
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    counts = (d <= 1.5).sum(1)
+    got = {r.id: r.n_within for r in cell_neighbor_counts(df, "id", ["a", "b", "c"], 1.5).collect()}
+    assert all(got[i] == counts[i] for i in range(len(x)))
+    pair = {r.id: (r.cluster, r.is_core) for r in dbscan(df, "id", ["a", "b", "c"]).collect()}
+    cell = {r.id: (r.cluster, r.is_core) for r in cell_dbscan(df, "id", ["a", "b", "c"]).collect()}
+    assert pair == cell
