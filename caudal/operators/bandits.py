@@ -21,8 +21,11 @@ ORDER = ["occurred_at", "event_id"]
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
-    """One row per event_id (repeated deliveries are identical), rewards not null."""
-    return log.dropDuplicates(["event_id"]).where(F.col("reward").isNotNull())
+    """One row per event_id (repeated deliveries are identical), rewards not null.
+
+    Repeats are copies, so the null filter runs before the dedupe shuffle and is pushed into
+    the Parquet scan."""
+    return log.where(F.col("reward").isNotNull()).dropDuplicates(["event_id"])
 
 
 def max_arm(events: DataFrame) -> int:

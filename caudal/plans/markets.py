@@ -232,13 +232,13 @@ def trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_trend_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     scored, losses, _ = trend_classifier(bars_series(spark, data_dir))
     paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("scored", "loss", "accuracy")}
-    scored.write.mode("overwrite").parquet(paths["scored"])
+    scored.write.mode("errorifexists").parquet(paths["scored"])
     spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(losses)], "pass int, loss double").write.mode(
-        "overwrite"
+        "errorifexists"
     ).parquet(paths["loss"])
     spark.read.parquet(paths["scored"]).where("is_test").agg(
         F.avg((F.col("pred_up") == F.col("label")).cast("double")).alias("test_accuracy")
-    ).write.mode("overwrite").parquet(paths["accuracy"])
+    ).write.mode("errorifexists").parquet(paths["accuracy"])
     return paths
 
 
@@ -281,11 +281,11 @@ def sharpe_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_ledger_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     led = trade_ledger(bars_series(spark, data_dir))
     paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("ledger", "final_wealth", "hit_rates", "mean_hit_rate")}
-    led.write.mode("overwrite").parquet(paths["ledger"])
-    final_wealth(spark.read.parquet(paths["ledger"])).write.mode("overwrite").parquet(paths["final_wealth"])
+    led.write.mode("errorifexists").parquet(paths["ledger"])
+    final_wealth(spark.read.parquet(paths["ledger"])).write.mode("errorifexists").parquet(paths["final_wealth"])
     hr = hit_rates(bars_series(spark, data_dir))
-    hr.write.mode("overwrite").parquet(paths["hit_rates"])
-    spark.read.parquet(paths["hit_rates"]).agg(F.avg("hit_rate").alias("mean_hit_rate")).write.mode("overwrite").parquet(
+    hr.write.mode("errorifexists").parquet(paths["hit_rates"])
+    spark.read.parquet(paths["hit_rates"]).agg(F.avg("hit_rate").alias("mean_hit_rate")).write.mode("errorifexists").parquet(
         paths["mean_hit_rate"]
     )
     return paths

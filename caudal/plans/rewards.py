@@ -38,7 +38,7 @@ def write_log_table(log: DataFrame, path: str) -> None:
     (
         dedupe_log(log)
         .withColumn("event_day", F.to_date("occurred_at"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("experiment", "event_day")
         .parquet(path)
     )

@@ -130,7 +130,7 @@ def export_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: l
     """Write a result table as Parquet or CSV (with header), optionally partitioned and
     sorted within each output file."""
     out = df.sortWithinPartitions(*order_by) if order_by else df
-    w = out.write.mode("overwrite")
+    w = out.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":

@@ -9,15 +9,17 @@ their progress in a checkpoint folder, so a stopped job restarts where it left o
   file sink, partitioned by experiment and event day.
 * :func:`start_arm_values` -- the same deduplicated events folded into per-arm counts, sums and
   Beta counts. Each micro-batch merges its partial aggregates into the previous state and
-  writes a new state version, so replaying a batch after a crash rewrites the same version.
+  writes a new state version; a replayed batch whose version completed is skipped.
 * :func:`start_quote_audit` -- quote requests priced as they arrive and appended to an audit
   log. Requests may arrive long after later ones, so instead of a watermark each batch drops
   request ids already logged by earlier batches (a column-pruned anti-join) and writes its
-  rows to its own ``batch_id`` folder, which a replay overwrites.
+  rows to its own ``batch_id`` folder; a replayed batch that already completed is skipped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,20 +53,23 @@ def deduplicated_events(spark: SparkSession, folder: str, delay: str = "3 days",
 def start_log_ingest(spark: SparkSession, folder: str, out: str, checkpoint: str, delay: str = "3 days",
                      max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     ev = deduplicated_events(spark, folder, delay, max_files).withColumn("event_day", F.to_date("occurred_at"))
+    # One writer task per (experiment, day) in each batch, so a batch adds one file per
+    # partition folder instead of one per input task.
+    ev = ev.repartition("experiment", "event_day")
     w = ev.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).partitionBy(
         "experiment", "event_day"
     ).outputMode("append")
     return _trigger(w, available_now).start()
 
 
-def _state_path(root: str, batch_id: int) -> str:
-    return f"{root}/version={batch_id}"
+def _attempt(root: str, prefix: str, n: int) -> str:
+    return f"{root}/{prefix}{n}/attempt={uuid.uuid4().hex}"
 
 
 def latest_state(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete state version under ``root`` (None when there is none yet)."""
-    versions = _versions(spark, root)
-    return spark.read.parquet(_state_path(root, max(versions))) if versions else None
+    done = _complete(spark, root, "version=")
+    return spark.read.parquet(done[max(done)]) if done else None
 
 
 STATE_COLUMNS = ["experiment", "arm", "n_plays", "total_reward", "positives"]
@@ -80,23 +85,22 @@ def start_arm_values(spark: SparkSession, folder: str, state_root: str, checkpoi
             F.count(F.lit(1)).alias("n_plays"), F.sum("reward").alias("total_reward"),
             F.count_if(F.col("reward") > 0).alias("positives"),
         )
-        prev_versions = [v for v in _versions(s, state_root) if v < batch_id]
+        done = _complete(s, state_root, "version=")
+        if batch_id in done:
+            return  # a replay of a batch whose state was already written
+        prev_versions = [v for v in done if v < batch_id]
         if prev_versions:
-            prev = s.read.parquet(_state_path(state_root, max(prev_versions))).select(*STATE_COLUMNS)
+            prev = s.read.parquet(done[max(prev_versions)]).select(*STATE_COLUMNS)
             part = prev.unionByName(part).groupBy("experiment", "arm").agg(
                 F.sum("n_plays").alias("n_plays"), F.sum("total_reward").alias("total_reward"),
                 F.sum("positives").alias("positives"),
             )
-        part.write.mode("overwrite").parquet(_state_path(state_root, batch_id))
+        part.write.mode("errorifexists").parquet(_attempt(state_root, "version=", batch_id))
 
     w = ev.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    return _complete_children(spark, root, "version=")
-
-
 def arm_values_view(state: DataFrame) -> DataFrame:
     """Per-arm values from a state version: counts, mean and Beta counts."""
     return state.select(
@@ -136,36 +140,47 @@ def start_quote_audit(spark: SparkSession, folder: str, factors_path: str, log_r
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
+        done = _complete(s, log_root, "batch_id=")
+        if batch_id in done:
+            return  # a replay of a batch that was already logged
         new = batch.dropDuplicates(["request_id"])
-        earlier = [v for v in _batch_ids(s, log_root) if v < batch_id]
+        earlier = [p for b, p in done.items() if b < batch_id]
         if earlier:
-            seen = s.read.parquet(log_root).where(F.col("batch_id") < batch_id).select("request_id")
+            seen = s.read.parquet(*earlier).select("request_id")
             new = new.join(seen, "request_id", "left_anti")
         out = price_for_audit(new, factors)
-        out.write.mode("overwrite").parquet(f"{log_root}/batch_id={batch_id}")
+        out.write.mode("errorifexists").parquet(_attempt(log_root, "batch_id=", batch_id))
 
     w = requests.writeStream.foreachBatch(log_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
 
 
-def _batch_ids(spark: SparkSession, root: str) -> list[int]:
-    return _complete_children(spark, root, "batch_id=")
+def _complete(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """For each ``prefix<n>`` folder under ``root``, the path of its first completed attempt.
 
-
-def _complete_children(spark: SparkSession, root: str, prefix: str) -> list[int]:
-    """Numbers of the ``prefix<n>`` folders under ``root`` whose write completed."""
+    Each micro-batch writes into a fresh ``attempt=`` folder and is complete once Spark has
+    written ``_SUCCESS``; an attempt cut short by a crash is never read, and nothing is
+    deleted."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    out: dict[int, str] = {}
     if not fs.exists(path):
-        return []
-    out = []
+        return out
     for st in fs.listStatus(path):
         name = st.getPath().getName()
-        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[len(prefix):]))
+        if not name.startswith(prefix):
+            continue
+        attempts = sorted(
+            a.getPath().toString() for a in fs.listStatus(st.getPath())
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
+        )
+        if attempts:
+            out[int(name[len(prefix):])] = attempts[0]
     return out
 
 
 def read_audit_log(spark: SparkSession, log_root: str) -> DataFrame:
-    return spark.read.parquet(log_root).select(*AUDIT_COLUMNS)
+    """The audit log: the completed attempt of every logged batch."""
+    done = _complete(spark, log_root, "batch_id=")
+    return spark.read.parquet(*[done[b] for b in sorted(done)]).select(*AUDIT_COLUMNS)
