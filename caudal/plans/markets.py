@@ -291,7 +291,7 @@ def run_ledger_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     return paths
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL for DuckDB checks
 # DuckDB statements over the raw bars stating what the upsert and the per-symbol series return.
 
 CURRENT_BARS = """SELECT symbol, bar_date, close, volume, ingested_at FROM price_bars

@@ -144,7 +144,7 @@ def approx_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- SQL for DuckDB checks
 # DuckDB statements over the raw log stating what the round-based queries return.
 
 _EVENTS_CTE = """ev AS (
