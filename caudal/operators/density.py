@@ -123,14 +123,24 @@ def dbscan(points: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.5
     pairs = materialize(radius_pairs(points, id_col, cols, eps), "dbscan-pairs")
     counts = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("__n"))
     core = counts.where(F.col("__n") >= min_samples).select(F.col("a").alias("id"))
-    core = materialize(core, "dbscan-core")
-    core_edges = pairs.join(core.select(F.col("id").alias("a")), "a").join(core.select(F.col("id").alias("b")), "b").where(
-        F.col("a") < F.col("b")
+    # Cores sharing a fine cell (side eps / ceil(sqrt(d))) are within eps of each other, so
+    # components are searched over cells, each named by its smallest core id.
+    side = eps / math.ceil(math.sqrt(len(cols)))
+    fine = points.select(F.col(id_col).alias("id"), F.array(*[F.floor(F.col(c) / F.lit(side)).cast("long") for c in cols]).alias("__f"))
+    core_cells = fine.join(core, "id")
+    cell_id = core_cells.groupBy("__f").agg(F.min("id").alias("__cid"))
+    core = materialize(core_cells.join(cell_id, "__f").select("id", "__cid"), "dbscan-core")
+    ca = core.select(F.col("id").alias("a"), F.col("__cid").alias("__ca"))
+    cb = core.select(F.col("id").alias("b"), F.col("__cid").alias("__cb"))
+    cell_edges = (
+        pairs.join(ca, "a").join(cb, "b").where(F.col("__ca") < F.col("__cb"))
+        .select(F.col("__ca").alias("a"), F.col("__cb").alias("b")).distinct()
     )
-    comp = connected_components(core, core_edges)
+    comp = connected_components(core.select(F.col("__cid").alias("id")).distinct(), cell_edges)
     # Number the clusters 0.. by their smallest core id (the component label).
     ranked = rank_within(comp.select("label").distinct(), [], ["label"], name="__c")
-    comp = comp.join(ranked, "label").select("id", (F.col("__c") - 1).cast("int").alias("cluster"))
+    comp = comp.join(ranked, "label").select(F.col("id").alias("__cid"), (F.col("__c") - 1).cast("int").alias("cluster"))
+    comp = core.join(comp, "__cid").select("id", "cluster")
     border = (
         pairs.join(comp.select(F.col("id").alias("b"), "cluster"), "b")
         .groupBy(F.col("a").alias("id"))
