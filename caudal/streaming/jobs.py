@@ -11,9 +11,9 @@ their progress in a checkpoint folder, so a stopped job restarts where it left o
   Beta counts. Each micro-batch merges its partial aggregates into the previous state and
   writes a new state version; a replayed batch whose version completed is skipped.
 * :func:`start_quote_audit` -- quote requests priced as they arrive and appended to an audit
-  log. Requests may arrive long after later ones, so instead of a watermark each batch drops
-  request ids already logged by earlier batches (a column-pruned anti-join) and writes its
-  rows to its own ``batch_id`` folder; a replayed batch that already completed is skipped.
+  log. Requests may arrive long after later ones, so repeats are dropped by the streaming
+  dedupe state (no watermark) rather than by event time; each batch writes its rows to its
+  own ``batch_id`` folder and a replayed batch that already completed is skipped.
 """
 
 from __future__ import annotations
@@ -135,20 +135,17 @@ def price_for_audit(requests: DataFrame, factors: DataFrame, rate_limit_pct: flo
 
 def start_quote_audit(spark: SparkSession, folder: str, factors_path: str, log_root: str, checkpoint: str,
                       max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    requests = _source(spark, folder, "quote_requests", max_files)
+    # Streaming dedupe keeps the request ids seen so far in the checkpointed state store,
+    # partitioned by id across tasks (a RocksDB state store keeps it on disk). No watermark:
+    # requests may arrive years after later ones.
+    requests = _source(spark, folder, "quote_requests", max_files).dropDuplicates(["request_id"])
     factors = spark.read.schema(SCHEMAS["pricing_factors"]).parquet(factors_path)
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        done = _complete(s, log_root, "batch_id=")
-        if batch_id in done:
+        if batch_id in _complete(s, log_root, "batch_id="):
             return  # a replay of a batch that was already logged
-        new = batch.dropDuplicates(["request_id"])
-        earlier = [p for b, p in done.items() if b < batch_id]
-        if earlier:
-            seen = s.read.parquet(*earlier).select("request_id")
-            new = new.join(seen, "request_id", "left_anti")
-        out = price_for_audit(new, factors)
+        out = price_for_audit(batch, factors)
         out.write.mode("errorifexists").parquet(_attempt(log_root, "batch_id=", batch_id))
 
     w = requests.writeStream.foreachBatch(log_batch).option("checkpointLocation", checkpoint)
