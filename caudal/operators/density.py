@@ -90,14 +90,16 @@ def kth_neighbor_distance(points: DataFrame, id_col: str, cols: Sequence[str], k
         r *= 2.0
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest vertex id of each vertex's component (``id``, ``label``).
 
-    ``edges`` has columns ``a``, ``b`` (both directions not required)."""
+    ``edges`` has columns ``a``, ``b`` (both directions not required). Every round can only
+    lower labels, so the loop ends; pointer jumping makes the number of rounds grow with the
+    logarithm of the component diameter rather than the diameter itself."""
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = materialize(both, "cc-edges")
     labels = materialize(vertices.select(F.col("id"), F.col("id").alias("label")), "cc-labels")
-    for _ in range(max_rounds):
+    while True:
         nbr = both.join(labels.select(F.col("id").alias("a"), "label"), "a").select(F.col("b").alias("id"), "label")
         step = labels.unionByName(nbr).groupBy("id").agg(F.min("label").alias("label"))
         # Pointer jumping: take the label of the label.
