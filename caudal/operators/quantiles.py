@@ -6,9 +6,6 @@ with one partial aggregation), but not for a global median over billions of rows
 that size the values are sorted once with a range partitioner (hot groups are cut across partitions),
 ranked with :func:`caudal.operators.ordering.rank_within`, and only the two order
 statistics around each requested position are kept. The result has one row per group.
-
-For groups whose size has a hard bound (an asset's months, a symbol's trading days),
-:func:`bounded_group_quantiles` uses the native aggregate, which needs no sort.
 """
 
 from __future__ import annotations
@@ -81,14 +78,3 @@ def column_medians(df: DataFrame, cols: list[str]) -> DataFrame:
     # At most one row per column name; pivoted into a single row.
     one = med.groupBy().pivot("__c", cols).agg(F.first("__m"))
     return one.select(*[F.col(c).alias(f"__m_{c}") for c in cols])
-
-
-def exact_median(df: DataFrame, value: str | Column, by: Sequence[str] = (), name: str = "median") -> DataFrame:
-    return exact_quantiles(df, value, [0.5], by=by, names=[name])
-
-
-def bounded_group_quantiles(
-    df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str], names: Sequence[str]
-) -> list[Column]:
-    """Aggregate expressions for exact quantiles in groups of bounded size."""
-    return [F.percentile(F.col(value), float(p)).alias(n) for p, n in zip(probs, names)]

@@ -71,6 +71,16 @@ def write_store(store: DataFrame, path: str) -> None:
     store.write.mode("errorifexists").parquet(path)
 
 
+def run_store_job(spark: SparkSession, data_dir: str, out_path: str, previous_path: str | None = None,
+                  embedder: Callable | None = None) -> str:
+    """Chunk the report pages, embed the chunks not already in the store at
+    ``previous_path`` (unchanged chunks keep their stored vectors) and write the new store."""
+    previous = spark.read.parquet(previous_path) if previous_path else None
+    store = build_store(chunks(spark, data_dir), embedder or RV.hashing_embedder(), previous)
+    write_store(store, out_path)
+    return out_path
+
+
 def answer(prompts: DataFrame, generator: Callable[[pd.Series], pd.Series]) -> DataFrame:
     """Call ``generator`` on batches of contexts/prompts inside the tasks."""
     def run(batches):

@@ -40,11 +40,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``SparkContext.checkpoint`` use the same shared folder as :func:`work_dir`."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_dir(spark) + "/rdd-checkpoints")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -110,3 +110,45 @@ def test_customer_classifier_quality(spark, sf):
     test = pdf[pdf.is_test]
     assert (test.SEGMENTO == test.SEGMENTO_PRED).mean() >= 0.85
     assert len(losses) <= 2000
+
+
+def test_unstandardize_recovers_ratios(spark, odd):
+    firms = Fm.load_firms(spark, odd)
+    params = Fm.fit_scaler(firms, Fm.RATIOS)
+    z = Fm.standardize(firms, params).select(*[f"z_{c}" for c in Fm.RATIOS], *[firms[c].alias(f"orig_{c}") for c in Fm.RATIOS])
+    for r in Fm.unstandardize(z, params).collect():
+        for c in Fm.RATIOS:
+            assert (r[c] is None and r[f"orig_{c}"] is None) or abs(r[c] - r[f"orig_{c}"]) < 1e-9
+
+
+def test_merge_bars_is_idempotent_and_takes_corrections(spark, sf):
+    import datetime
+    import tempfile
+
+    raw = spark.read.parquet(f"{sf}/price_bars.parquet")
+    root = tempfile.mkdtemp()
+    first = M.merge_bars(None, raw, root + "/v1")
+    again = M.merge_bars(root + "/v1", raw, root + "/v2")
+    assert sorted(first.collect()) == sorted(again.collect())
+    row = first.orderBy("symbol", "bar_date").first()
+    # A made-up correction of one bar, ingested later.
+    fix = spark.createDataFrame([(row.symbol, row.bar_date, 1.0, row.volume, row.ingested_at + datetime.timedelta(days=3))],
+                                first.schema)
+    merged = M.merge_bars(root + "/v2", fix, root + "/v3")
+    got = merged.where((merged.symbol == row.symbol) & (merged.bar_date == row.bar_date)).collect()
+    assert len(got) == 1 and got[0].close == 1.0
+    assert merged.count() == first.count()
+
+
+def test_export_round_trip(spark, sf):
+    import tempfile
+
+    from caudal.sources.files import export_table, read_csv
+
+    df = R.sharpe_query(spark, sf)
+    root = tempfile.mkdtemp()
+    export_table(df, root + "/csv", fmt="csv", order_by=["asset_id"])
+    back = read_csv(spark, root + "/csv", schema=df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+    export_table(df, root + "/pq", partition_by=["asset_id"])
+    assert spark.read.parquet(root + "/pq").count() == df.count()

@@ -106,3 +106,18 @@ def test_workbook_and_pdf_readers(spark):
         fh.write(b"page one|page two")
     pages = read_pages(spark, folder + "/*.pdf", lambda b: b.decode().split("|")).orderBy("page").collect()
     assert [(p.page, p.text) for p in pages] == [(1, "page one"), (2, "page two")]
+
+
+def test_store_job_reuses_previous_store(spark, sf):
+    calls = []
+
+    def counting(texts):
+        calls.append(len(texts))
+        return RV.hashing_embedder(8)(texts)
+
+    root = tempfile.mkdtemp()
+    Rp.run_store_job(spark, sf, root + "/v1", embedder=counting)
+    first_calls = sum(calls)
+    Rp.run_store_job(spark, sf, root + "/v2", previous_path=root + "/v1", embedder=counting)
+    assert sum(calls) == first_calls
+    assert spark.read.parquet(root + "/v2").count() == spark.read.parquet(root + "/v1").count()
