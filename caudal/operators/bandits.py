@@ -47,9 +47,8 @@ def event_rounds(events: DataFrame, k_max: int) -> DataFrame:
         aggs[f"__n{k}"] = ("sum_before", F.when(on_k, F.lit(1)).otherwise(F.lit(0)))
         aggs[f"__s{k}"] = ("sum_before", F.when(on_k, F.col("reward")).otherwise(F.lit(0.0)))
         aggs[f"__p{k}"] = ("sum_before", F.when(on_k & (F.col("reward") > 0), F.lit(1)).otherwise(F.lit(0)))
+    aggs["k_exp"] = ("group_max", F.col("arm"))
     r = running_aggregates(events, ["experiment"], ORDER, aggs)
-    k_exp = events.groupBy("experiment").agg(F.max("arm").alias("k_exp"))
-    r = r.join(k_exp, "experiment")
     ks = range(1, k_max + 1)
     return r.select(
         *[c for c in events.columns],
@@ -58,7 +57,7 @@ def event_rounds(events: DataFrame, k_max: int) -> DataFrame:
         F.array(*[F.col(f"__n{k}").cast("long") for k in ks]).alias("n_before"),
         F.array(*[F.col(f"__s{k}").cast("double") for k in ks]).alias("s_before"),
         F.array(*[F.col(f"__p{k}").cast("long") for k in ks]).alias("p_before"),
-        "k_exp",
+        F.col("k_exp").cast("int").alias("k_exp"),
     )
 
 

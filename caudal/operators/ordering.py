@@ -100,6 +100,8 @@ def _window_running(df: DataFrame, by: list[str], order: list[Column], aggs: dic
     for name, (kind, expr) in aggs.items():
         if kind == "sum_before":
             val = F.coalesce(F.sum(expr).over(w_before), F.lit(0))
+        elif kind == "group_max":
+            val = F.max(expr).over(Window.partitionBy(*by))
         elif kind == "sum":
             val = F.coalesce(F.sum(expr).over(w), F.lit(0))
         else:
@@ -108,7 +110,7 @@ def _window_running(df: DataFrame, by: list[str], order: list[Column], aggs: dic
     return out
 
 
-_COMBINE = {"sum": F.sum, "sum_before": F.sum, "max": F.max, "min": F.min}
+_COMBINE = {"sum": F.sum, "sum_before": F.sum, "max": F.max, "min": F.min, "group_max": F.max}
 
 
 def running_aggregates(
@@ -122,7 +124,7 @@ def running_aggregates(
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind ``sum``, ``max`` or
     ``min``; use ``("sum", lit(1))`` for a running count. Kind ``sum_before`` sums strictly
-    earlier rows only. Nulls are skipped as in SQL, and a running sum is 0 (not null) before
+    earlier rows only; ``group_max`` is the maximum over the whole group (no order). Nulls are skipped as in SQL, and a running sum is 0 (not null) before
     any non-null value.
     """
     by = list(by)
@@ -151,15 +153,23 @@ def running_aggregates(
         *[_COMBINE[kind](f"__v_{name}").alias(f"__t_{name}") for name, (kind, _) in aggs.items()]
     )
     w_prev = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    w_group = Window.partitionBy(*by)
     offsets = totals.select(
         "__pid",
         *by,
-        *[_COMBINE[kind](f"__t_{name}").over(w_prev).alias(f"__o_{name}") for name, (kind, _) in aggs.items()],
+        *[
+            (F.max(f"__t_{name}").over(w_group) if kind == "group_max" else _COMBINE[kind](f"__t_{name}").over(w_prev)).alias(
+                f"__o_{name}"
+            )
+            for name, (kind, _) in aggs.items()
+        ],
     )
     out = _null_safe_join(local, offsets, ["__pid", *by])
     for name, (kind, _) in aggs.items():
         lv, ov = F.col(f"__l_{name}"), F.col(f"__o_{name}")
-        if kind in ("sum", "sum_before"):
+        if kind == "group_max":
+            val = ov
+        elif kind in ("sum", "sum_before"):
             val = F.coalesce(lv, F.lit(0)) + F.coalesce(ov, F.lit(0))
         elif kind == "max":
             val = F.when(ov.isNull(), lv).when(lv.isNull(), ov).otherwise(F.greatest(lv, ov))

@@ -47,3 +47,16 @@ def test_global_quantile_of_empty_column_is_one_null_row(spark):
     df = spark.createDataFrame([(None,), (None,)], "x double")
     rows = exact_quantiles(df, "x", [0.5]).collect()
     assert len(rows) == 1 and rows[0].q0 is None
+
+
+def test_range_path_equals_window_path(spark, sf):
+    ev = _events(spark, sf)
+    aggs = {"rn": ("sum", F.lit(1)), "cum": ("sum", F.col("reward")), "before": ("sum_before", F.col("reward")),
+            "mx": ("max", F.col("reward")), "top": ("group_max", F.col("arm"))}
+    small = {r.event_id: (r.rn, r.cum, r.before, r.mx, r.top) for r in running_aggregates(ev, ["experiment"], ["occurred_at", "event_id"], aggs).collect()}
+    ranged = {r.event_id: (r.rn, r.cum, r.before, r.mx, r.top)
+              for r in running_aggregates(ev, ["experiment"], ["occurred_at", "event_id"], aggs, num_partitions=13).collect()}
+    assert small.keys() == ranged.keys()
+    for k, a in small.items():
+        b = ranged[k]
+        assert a[0] == b[0] and abs(a[1] - b[1]) < 1e-9 and abs(a[2] - b[2]) < 1e-9 and a[3] == b[3] and a[4] == b[4]
