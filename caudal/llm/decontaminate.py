@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.llm.common import read_table
@@ -238,11 +238,15 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that hold no copy of any item, with their columns."""
-    for index in benchmark_indexes(benchmark, **options):
-        def clean(texts: pd.Series, index: BenchmarkIndex = index) -> pd.Series:
+    def clean(index: BenchmarkIndex) -> Column:
+        @F.pandas_udf("boolean")
+        def holds_none(texts: pd.Series) -> pd.Series:
             return pd.Series([not hits for hits in index.search(texts)], dtype=bool)
 
-        docs = docs.where(F.pandas_udf(clean, "boolean")(F.col("text")))
+        return holds_none("text")
+
+    for index in benchmark_indexes(benchmark, **options):
+        docs = docs.where(clean(index))
     return docs
 
 
