@@ -166,6 +166,11 @@ def may_be_similar(size_a: np.ndarray, size_b: np.ndarray, bins_a: np.ndarray, b
     return np.abs(bins_a.astype(np.int16) - bins_b).sum(-1) <= most
 
 
+def coarse(bins: np.ndarray) -> np.ndarray:
+    """Sums of eight bins each: a faster, weaker test."""
+    return bins.reshape(len(bins), -1, 8).sum(-1, dtype=np.int16)
+
+
 def _bins(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(len(column), -1)
 
@@ -229,9 +234,11 @@ def pairs_across(lists: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFr
             block, keys, label, size = (rows.column(c).to_numpy() for c in ("block", "key", "label", "size"))
             bins, low, high = _bins(rows.column("bins").combine_chunks()), rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
             left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-            a, b = [], []
+            a, b, rough = [], [], coarse(bins)
+            most = (100 - PERCENT) / (100 + PERCENT)
             for i in left.tolist():
                 others = right[(label[right] != label[i]) & ((keys[right] > keys[i]) | (low != high))]
+                others = others[np.abs(rough[others] - rough[i]).sum(-1) <= (size[others] + size[i]) * most]
                 others = others[may_be_similar(size[others], size[i], bins[others], bins[i])]
                 a.append(np.minimum(keys[others], keys[i]))
                 b.append(np.maximum(keys[others], keys[i]))

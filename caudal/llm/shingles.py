@@ -13,7 +13,7 @@ SHINGLE = 5
 #: Bytes of text that are hashed at a time, unless a single text is longer.
 SLICE_BYTES = 2 << 20
 #: A set's shingles are counted in this many bins, to tell sets apart quickly.
-BINS = 64
+BINS = 256
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _CODE = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
