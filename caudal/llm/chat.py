@@ -35,10 +35,10 @@ LAYOUTS = (
     Layout(("conversations", "conversations.from", "conversations.value"),
            "transform(conversations, (m, i) -> struct(i, CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END, m.value))"),
     Layout(("input", "instruction", "output"),
-           "array(struct(0, 'user', concat_ws('\n\n', nullif(instruction, ''), nullif(input, ''))), struct(1, 'assistant', output))"),
-    Layout(("instruction", "output"), "array(struct(0, 'user', instruction), struct(1, 'assistant', output))"),
-    Layout(("completion", "prompt"), "array(struct(0, 'user', prompt), struct(1, 'assistant', completion))"),
-    Layout(("prompt", "response"), "array(struct(0, 'user', prompt), struct(1, 'assistant', response))"),
+           "array(struct(0 AS turn, 'user' AS role, concat_ws('\n\n', nullif(instruction, ''), nullif(input, '')) AS text), struct(1 AS turn, 'assistant' AS role, output AS text))"),
+    Layout(("instruction", "output"), "array(struct(0 AS turn, 'user' AS role, instruction AS text), struct(1 AS turn, 'assistant' AS role, output AS text))"),
+    Layout(("completion", "prompt"), "array(struct(0 AS turn, 'user' AS role, prompt AS text), struct(1 AS turn, 'assistant' AS role, completion AS text))"),
+    Layout(("prompt", "response"), "array(struct(0 AS turn, 'user' AS role, prompt AS text), struct(1 AS turn, 'assistant' AS role, response AS text))"),
 )
 
 
