@@ -182,6 +182,7 @@ def parse_responses(df: DataFrame, col: str) -> DataFrame:
     return parsed.select(*df.columns, vec.alias("embedding"), ans.alias("answer"), err.alias("error"))
 
 
-def best_passage_generator(prompt_contexts: pd.Series) -> pd.Series:
-    """Offline default generator: the first passage of the context."""
-    return prompt_contexts.fillna("").map(lambda c: c.split("\n---\n")[0] if c else "")
+def best_passage_generator(prompts: pd.Series) -> pd.Series:
+    """Offline default generator: the first passage of the context in a prompt, between ``Contexto:`` and ``Pregunta:``."""
+    context = prompts.fillna("").map(lambda p: p.partition("Contexto:\n")[2].rpartition("\n\nPregunta:")[0])
+    return context.map(lambda c: c.split("\n---\n")[0])

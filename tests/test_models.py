@@ -152,3 +152,17 @@ def test_export_round_trip(spark, sf):
     assert sorted(back.collect()) == sorted(df.collect())
     export_table(df, root + "/pq", partition_by=["asset_id"])
     assert spark.read.parquet(root + "/pq").count() == df.count()
+
+
+def test_flat_windows_do_not_rise(spark):
+    import random
+
+    from caudal.operators.neural import slope_sign_label
+
+    rng = random.Random(3)
+    flat = [[rng.uniform(1, 500)] * 10 for _ in range(500)]
+    other = [[rng.uniform(1, 500) for _ in range(n)] for n in (9, 10) for _ in range(200)]
+    df = spark.createDataFrame([(w,) for w in flat + other], "w array<double>")
+    got = [r.y for r in df.select(slope_sign_label(df.w).alias("y")).collect()]
+    assert got[:500] == [0] * 500
+    assert got[500:] == [int(sum((i - (len(w) - 1) / 2) * v for i, v in enumerate(w)) > 0) for w in other]

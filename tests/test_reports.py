@@ -121,3 +121,18 @@ def test_store_job_reuses_previous_store(spark, sf):
     Rp.run_store_job(spark, sf, root + "/v2", previous_path=root + "/v1", embedder=counting)
     assert sum(calls) == first_calls
     assert spark.read.parquet(root + "/v2").count() == spark.read.parquet(root + "/v1").count()
+
+
+def test_the_generator_sees_the_question_and_errors_stay_with_their_prompt(spark):
+    from caudal.plans.reports import answer
+
+    prompts = spark.createDataFrame([(i, f"question {i}") for i in range(6)], "question_id long, prompt string").coalesce(1)
+
+    def generator(texts):
+        if texts.str.contains("question 3").any():
+            raise ValueError("made up for the test")
+        return texts.str.upper()
+
+    got = {r.question_id: (r.answer, r.error) for r in answer(prompts, generator).collect()}
+    assert got.pop(3) == (None, "ValueError: made up for the test")
+    assert got == {i: (f"QUESTION {i}", None) for i in (0, 1, 2, 4, 5)}
