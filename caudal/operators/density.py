@@ -5,14 +5,14 @@ dimensions: two points within ``r`` lie in cells that differ by at most one in e
 coordinate. Only *occupied* cells are paired (occupied cells x 3^d offsets, joined back to
 the occupied cells), then points are joined through the cell pairs and the exact Euclidean
 distance is checked. Candidate pairs therefore stay local to neighbouring cells; there is
-no cartesian product. Where the fine cells are dense (many points per occupied cell), whole
-cells inside the radius are counted without forming pairs (see ``cell_neighbor_counts``);
-the choice is made from a measured occupancy. Components of the core graph are found by min-label propagation with
+no cartesian product. Neighbour counts and DBSCAN treat whole cells at once where they can.
+Components of the core graph are found by min-label propagation with
 pointer jumping, each round written to the shared folder so lineage stays short.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 from collections.abc import Sequence
@@ -54,12 +54,6 @@ def radius_pairs(points: DataFrame, id_col: str, cols: Sequence[str], r: float,
     return pairs.select("a", "b", "dist")
 
 
-def neighbor_counts(points: DataFrame, id_col: str, cols: Sequence[str], eps: float) -> DataFrame:
-    """Per point: ``n_within`` (itself included) at distance <= eps."""
-    pairs = radius_pairs(points, id_col, cols, eps)
-    return pairs.groupBy(F.col("a").alias(id_col)).agg(F.count(F.lit(1)).alias("n_within"))
-
-
 def kth_neighbor_distance(points: DataFrame, id_col: str, cols: Sequence[str], k: int, r0: float, self_counts: bool = True) -> DataFrame:
     """Distance to the k-th nearest row (the row itself first when ``self_counts``), equal
     distances counted separately. Points are resolved with radius r0, then the radius doubles
@@ -115,235 +109,112 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     return labels
 
 
-def dbscan(points: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.5, min_samples: int = 5) -> DataFrame:
-    """Density clusters: ``cluster`` (-1 for noise) and ``is_core`` per point.
-
-    A point is core with at least ``min_samples`` points (itself included) within ``eps``.
-    Cores within eps share a cluster; a border point takes the lowest-numbered cluster of its
-    core neighbours; clusters are numbered 0.. by their smallest core id.
-    """
-    pairs = materialize(radius_pairs(points, id_col, cols, eps), "dbscan-pairs")
-    counts = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("__n"))
-    core = counts.where(F.col("__n") >= min_samples).select(F.col("a").alias("id"))
-    # Cores sharing a fine cell (side eps / ceil(sqrt(d))) are within eps of each other, so
-    # components are searched over cells, each named by its smallest core id.
-    side = eps / math.ceil(math.sqrt(len(cols)))
-    fine = points.select(F.col(id_col).alias("id"), F.array(*[F.floor(F.col(c) / F.lit(side)).cast("long") for c in cols]).alias("__f"))
-    core_cells = fine.join(core, "id")
-    cell_id = core_cells.groupBy("__f").agg(F.min("id").alias("__cid"))
-    core = materialize(core_cells.join(cell_id, "__f").select("id", "__cid"), "dbscan-core")
-    ca = core.select(F.col("id").alias("a"), F.col("__cid").alias("__ca"))
-    cb = core.select(F.col("id").alias("b"), F.col("__cid").alias("__cb"))
-    cell_edges = (
-        pairs.join(ca, "a").join(cb, "b").where(F.col("__ca") < F.col("__cb"))
-        .select(F.col("__ca").alias("a"), F.col("__cb").alias("b")).distinct()
-    )
-    comp = connected_components(core.select(F.col("__cid").alias("id")).distinct(), cell_edges)
-    # Number the clusters 0.. by their smallest core id (the component label).
-    ranked = rank_within(comp.select("label").distinct(), [], ["label"], name="__c")
-    comp = comp.join(ranked, "label").select(F.col("id").alias("__cid"), (F.col("__c") - 1).cast("int").alias("cluster"))
-    comp = core.join(comp, "__cid").select("id", "cluster")
-    border = (
-        pairs.join(comp.select(F.col("id").alias("b"), "cluster"), "b")
-        .groupBy(F.col("a").alias("id"))
-        .agg(F.min("cluster").alias("__border"))
-    )
-    out = points.select(F.col(id_col).alias("id"))
-    out = out.join(comp, "id", "left").join(border, "id", "left")
-    return out.select(
-        F.col("id").alias(id_col),
-        F.coalesce(F.col("cluster"), F.col("__border"), F.lit(-1)).cast("int").alias("cluster"),
-        F.col("cluster").isNotNull().alias("is_core"),
-    )
+# --------------------------------------------------------------------------- neighbourhoods by grid cell
+#
+# Fine cells have side eps / ceil(sqrt(d)), so any two points of one fine cell are within eps. A cell is named by its
+# smallest point id. Two cells whose point boxes lie entirely within eps of each other count each other as a whole; points
+# are compared only between cells that straddle the radius. The number of cell pairs depends on how much of the space is
+# occupied, not on how many points share it.
 
 
-# --------------------------------------------------------------------------- cell-level counting
-#
-# Fine cells have side eps / ceil(sqrt(d)), so any two points of one fine cell are within eps.
-# Pairs of occupied fine cells are found through the coarse grid (side eps). For a cell pair
-# whose point bounding boxes are entirely within eps of each other, every point of one counts
-# every point of the other, so the pair contributes a cell count and no point pairs. Only
-# pairs of cells straddling the radius are resolved point by point (first against the other
-# cell's bounding box, then, where still undecided, against its points). The number of cell
-# pairs depends on how much of the space is occupied, not on how many points share it.
+def _sum(terms) -> Column:
+    return functools.reduce(lambda a, b: a + b, terms)
 
 
-def _fine_grid(points: DataFrame, id_col: str, cols: Sequence[str], eps: float) -> tuple[DataFrame, int]:
+def _fine_cells(points: DataFrame, id_col: str, cols: Sequence[str], eps: float) -> tuple[DataFrame, DataFrame]:
+    """The points with their cell (``__id``, ``cell``, features), and the occupied cells with size, box and coarse cell."""
     k = math.ceil(math.sqrt(len(cols)))
-    side = eps / k
     pts = points.select(F.col(id_col).alias("__id"), *[F.col(c).cast("double").alias(c) for c in cols])
-    pts = pts.withColumn("__f", F.array(*[F.floor(F.col(c) / F.lit(side)).cast("long") for c in cols]))
-    pts = pts.withColumn("__c", F.transform("__f", lambda x: F.floor(x / F.lit(k)).cast("long")))
-    return pts, k
-
-
-def _box_distances(lo1, hi1, lo2, hi2, d):
-    mind = None
-    maxd = None
-    for i in range(d):
-        gap = F.greatest(F.lit(0.0), lo2[i] - hi1[i], lo1[i] - hi2[i])
-        span = F.greatest(hi2[i] - lo1[i], hi1[i] - lo2[i])
-        mind = gap * gap if mind is None else mind + gap * gap
-        maxd = span * span if maxd is None else maxd + span * span
-    return F.sqrt(mind), F.sqrt(maxd)
-
+    pts = pts.withColumn("__f", F.array(*[F.floor(F.col(c) / F.lit(eps / k)).cast("long") for c in cols]))
+    cells = materialize(pts.groupBy("__f").agg(
+        F.min("__id").alias("cell"), F.count(F.lit(1)).alias("n"),
+        F.array(*[F.min(c) for c in cols]).alias("lo"), F.array(*[F.max(c) for c in cols]).alias("hi"),
+    ).withColumn("coarse", F.transform("__f", lambda x: F.floor(x / F.lit(k)).cast("long"))), "cells")
+    return materialize(pts.join(cells.select("__f", "cell"), "__f").drop("__f"), "cell-points"), cells
+
+
+def _cell_pairs(cells: DataFrame, d: int, eps: float) -> DataFrame:
+    """Pairs of different cells whose boxes come within eps, in both directions: ``c1``, ``c2``, ``n2`` and ``full``
+    (every point of one is within eps of every point of the other)."""
+    coarse = cells.groupBy("coarse").agg(F.min("cell").alias("g"))
+    offsets = F.array(*[F.array(*[F.lit(int(v)) for v in off]) for off in itertools.product((-1, 0, 1), repeat=d)])
+    near = coarse.select(F.col("g").alias("g1"), "coarse", F.explode(offsets).alias("__o")).select(
+        "g1", F.zip_with("coarse", "__o", lambda a, b: a + b).alias("coarse")
+    ).join(coarse.withColumnRenamed("g", "g2"), "coarse").where(F.col("g1") <= F.col("g2")).select("g1", "g2")
+    c = cells.join(coarse, "coarse").select("g", "cell", "n", *[F.col("lo")[i].alias(f"lo{i}") for i in range(d)],
+                                            *[F.col("hi")[i].alias(f"hi{i}") for i in range(d)])
+    a, b = (c.select(*[F.col(x).alias(f"{side}_{x}") for x in c.columns]) for side in "ab")
+    j = a.join(near, F.col("a_g") == F.col("g1")).join(b, F.col("b_g") == F.col("g2"))
+    j = j.where((F.col("g1") < F.col("g2")) | (F.col("a_cell") < F.col("b_cell")))
+    gap = [F.greatest(F.lit(0.0), F.col(f"b_lo{i}") - F.col(f"a_hi{i}"), F.col(f"a_lo{i}") - F.col(f"b_hi{i}")) for i in range(d)]
+    span = [F.greatest(F.col(f"b_hi{i}") - F.col(f"a_lo{i}"), F.col(f"a_hi{i}") - F.col(f"b_lo{i}")) for i in range(d)]
+    e2 = F.lit(float(eps) * float(eps))
+    j = j.where(_sum(g * g for g in gap) <= e2).withColumn("full", _sum(s * s for s in span) <= e2)
+    both = F.array(F.struct(F.col("a_cell").alias("c1"), F.col("b_cell").alias("c2"), F.col("b_n").alias("n2"), "full"),
+                   F.struct(F.col("b_cell").alias("c1"), F.col("a_cell").alias("c2"), F.col("a_n").alias("n2"), "full"))
+    return materialize(j.select(F.inline(both)), "cell-pairs")
 
-def cell_pairs(pts: DataFrame, cols: Sequence[str], eps: float, only: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Fine-cell statistics and the pairs of fine cells with points possibly within eps.
 
-    Returns (cells, pairs): cells has ``__f``, ``__c``, ``n`` and the bounding box of its
-    points (``only`` restricts which points count, e.g. core points); pairs has ``f1``, ``f2``
-    and ``full`` (every point pair of the two cells is within eps)."""
-    d = len(cols)
-    src = pts if only is None else pts.where(only)
-    cells = src.groupBy("__f").agg(
-        F.first("__c").alias("__c"), F.count(F.lit(1)).alias("n"),
-        *[F.min(c).alias(f"__lo{i}") for i, c in enumerate(cols)], *[F.max(c).alias(f"__hi{i}") for i, c in enumerate(cols)],
-    )
-    return cells, _pairs_of(cells, cells, d, eps)
+def _close_points(a: DataFrame, b: DataFrame, pairs: DataFrame, cols: Sequence[str], eps: float) -> DataFrame:
+    """The rows of ``pairs`` once for each point of cell ``c1`` in ``a`` and of cell ``c2`` in ``b`` within eps."""
+    left = a.select("__id", F.col("cell").alias("c1"), *[F.col(c).alias(f"__a_{c}") for c in cols])
+    right = b.select(F.col("cell").alias("c2"), *[F.col(c).alias(f"__b_{c}") for c in cols])
+    sq = _sum((F.col(f"__a_{c}") - F.col(f"__b_{c}")) * (F.col(f"__a_{c}") - F.col(f"__b_{c}")) for c in cols)
+    return pairs.join(left, "c1").join(right, "c2").where(sq <= F.lit(float(eps) * float(eps)))
 
 
-def _pairs_of(left: DataFrame, right: DataFrame, d: int, eps: float) -> DataFrame:
-    offsets = F.array(*[F.array(*[F.lit(int(v)) for v in off]) for off in itertools.product((-1, 0, 1), repeat=d)])
-    coarse_left = left.select(F.col("__c").alias("c1")).distinct()
-    coarse_right = right.select(F.col("__c").alias("c2")).distinct()
-    adj = coarse_left.select("c1", F.explode(offsets).alias("__o")).select(
-        "c1", F.zip_with("c1", "__o", lambda a, b: a + b).alias("c2")
-    ).join(coarse_right, "c2")
-    a = left.select(F.col("__f").alias("f1"), F.col("__c").alias("c1"),
-                    *[F.col(f"__lo{i}").alias(f"a_lo{i}") for i in range(d)], *[F.col(f"__hi{i}").alias(f"a_hi{i}") for i in range(d)])
-    b = right.select(F.col("__f").alias("f2"), F.col("__c").alias("c2"), F.col("n").alias("n2"),
-                     *[F.col(f"__lo{i}").alias(f"b_lo{i}") for i in range(d)], *[F.col(f"__hi{i}").alias(f"b_hi{i}") for i in range(d)])
-    j = a.join(adj, "c1").join(b, "c2")
-    mind, maxd = _box_distances([F.col(f"a_lo{i}") for i in range(d)], [F.col(f"a_hi{i}") for i in range(d)],
-                                [F.col(f"b_lo{i}") for i in range(d)], [F.col(f"b_hi{i}") for i in range(d)], d)
-    keep = j.where(mind <= F.lit(float(eps)))
-    return keep.select("f1", "f2", "n2", (maxd <= F.lit(float(eps))).alias("full"),
-                       *[F.col(f"b_lo{i}") for i in range(d)], *[F.col(f"b_hi{i}") for i in range(d)])
-
-
-def _within_from_pairs(pts: DataFrame, pairs: DataFrame, targets: DataFrame, cols: Sequence[str], eps: float) -> DataFrame:
-    """For every point of ``pts``: number of ``targets`` points within eps, resolved through
-    the cell ``pairs`` (whole cells where the pair is full, point checks elsewhere)."""
-    d = len(cols)
-    full = pairs.where("full").groupBy(F.col("f1").alias("__f")).agg(F.sum("n2").alias("__full"))
-    partial = pairs.where(~F.col("full"))
-    pp = pts.select("__id", "__f", *cols).join(partial.withColumnRenamed("f1", "__f"), "__f")
-    lo = [F.col(f"b_lo{i}") for i in range(d)]
-    hi = [F.col(f"b_hi{i}") for i in range(d)]
-    pmin = None
-    pmax = None
-    for i, c in enumerate(cols):
-        x = F.col(c)
-        gap = F.greatest(F.lit(0.0), lo[i] - x, x - hi[i])
-        span = F.greatest(F.abs(x - lo[i]), F.abs(x - hi[i]))
-        pmin = gap * gap if pmin is None else pmin + gap * gap
-        pmax = span * span if pmax is None else pmax + span * span
-    e2 = F.lit(float(eps) * float(eps))
-    pp = pp.withColumn("__whole", pmax <= e2).where(pmin <= e2)
-    whole = pp.where("__whole").groupBy("__id").agg(F.sum("n2").alias("__w"))
-    undecided = pp.where(~F.col("__whole")).select("__id", F.col("f2"), *[F.col(c).alias(f"__p_{c}") for c in cols])
-    tg = targets.select(F.col("__f").alias("f2"), *[F.col(c).alias(f"__t_{c}") for c in cols])
-    sq = None
-    for c in cols:
-        t = (F.col(f"__p_{c}") - F.col(f"__t_{c}")) * (F.col(f"__p_{c}") - F.col(f"__t_{c}"))
-        sq = t if sq is None else sq + t
-    exact = undecided.join(tg, "f2").where(sq <= e2).groupBy("__id").agg(F.count(F.lit(1)).alias("__e"))
-    out = pts.select("__id", "__f").join(full, "__f", "left").join(whole, "__id", "left").join(exact, "__id", "left")
-    return out.select(
-        "__id", (F.coalesce("__full", F.lit(0)) + F.coalesce("__w", F.lit(0)) + F.coalesce("__e", F.lit(0))).cast("long").alias("n_within")
-    )
+def _counts(some: DataFrame, pts: DataFrame, cells: DataFrame, pairs: DataFrame, cols: Sequence[str], eps: float) -> DataFrame:
+    """Number of ``pts`` within eps of each point of ``some`` (itself included)."""
+    whole = pairs.where("full").select("c1", "n2").unionByName(cells.select(F.col("cell").alias("c1"), F.col("n").alias("n2")))
+    whole = whole.groupBy(F.col("c1").alias("cell")).agg(F.sum("n2").alias("__whole"))
+    part = _close_points(some, pts, pairs.where(~F.col("full")), cols, eps).groupBy("__id").agg(F.count(F.lit(1)).alias("__part"))
+    return some.select("__id", "cell").join(whole, "cell").join(part, "__id", "left").select(
+        "__id", (F.col("__whole") + F.coalesce("__part", F.lit(0))).alias("n_within"))
 
 
-def cell_neighbor_counts(points: DataFrame, id_col: str, cols: Sequence[str], eps: float) -> DataFrame:
+def neighbor_counts(points: DataFrame, id_col: str, cols: Sequence[str], eps: float) -> DataFrame:
     """Per point: ``n_within``, the rows (itself included) at distance <= eps."""
-    pts, _ = _fine_grid(points, id_col, cols, eps)
-    pts = materialize(pts, "fine-grid")
-    cells, pairs = cell_pairs(pts, cols, eps)
-    pairs = materialize(pairs, "cell-pairs")
-    return _within_from_pairs(pts, pairs, pts, cols, eps).withColumnRenamed("__id", id_col)
+    pts, cells = _fine_cells(points, id_col, cols, eps)
+    return _counts(pts, pts, cells, _cell_pairs(cells, len(cols), eps), cols, eps).withColumnRenamed("__id", id_col)
+
 
+def dbscan(points: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.5, min_samples: int = 5) -> DataFrame:
+    """Density clusters: ``cluster`` (-1 for noise) and ``is_core`` per point.
 
-def cell_dbscan(points: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.5, min_samples: int = 5) -> DataFrame:
-    """DBSCAN as :func:`dbscan`, with neighbourhoods resolved at the level of grid cells.
+    A point is core with at least ``min_samples`` points (itself included) within ``eps``. Cores within eps share a
+    cluster; a border point takes the lowest-numbered cluster of its core neighbours; clusters are numbered 0.. by their
+    smallest core id.
 
-    Core points of one fine cell are always connected. Two cells are linked when their core
-    boxes are entirely within eps, or when a point check finds one core pair within eps.
-    Components are found over cells (each named by its smallest core id), so label
-    propagation runs on cells rather than points.
+    A cell of ``min_samples`` points is all core, so neighbours are counted for sparser cells only. Cells entirely within
+    eps of each other are linked first; points are then compared only between cells still in different components.
     """
-    d = len(cols)
-    pts, _ = _fine_grid(points, id_col, cols, eps)
-    pts = materialize(pts, "fine-grid")
-    _, pairs = cell_pairs(pts, cols, eps)
-    counts = _within_from_pairs(pts, materialize(pairs, "cell-pairs"), pts, cols, eps)
-    pts = materialize(pts.join(counts, "__id").withColumn("__core", F.col("n_within") >= min_samples), "fine-grid-core")
-    cores = pts.where("__core")
-    ccells = cores.groupBy("__f").agg(
-        F.first("__c").alias("__c"), F.count(F.lit(1)).alias("n"), F.min("__id").alias("__cid"),
-        *[F.min(c).alias(f"__lo{i}") for i, c in enumerate(cols)], *[F.max(c).alias(f"__hi{i}") for i, c in enumerate(cols)],
-    )
-    ccells = materialize(ccells, "core-cells")
-    cpairs = materialize(_pairs_of(ccells, ccells, d, eps).where(F.col("f1") != F.col("f2")), "core-cell-pairs")
-    # Links between core cells: full pairs directly; partial pairs when a core pair is within eps.
-    a = cores.select(F.col("__f").alias("f1"), *[F.col(c).alias(f"__a_{c}") for c in cols])
-    b = cores.select(F.col("__f").alias("f2"), *[F.col(c).alias(f"__b_{c}") for c in cols])
-    sq = None
-    for c in cols:
-        t = (F.col(f"__a_{c}") - F.col(f"__b_{c}")) * (F.col(f"__a_{c}") - F.col(f"__b_{c}"))
-        sq = t if sq is None else sq + t
-    e2 = F.lit(float(eps) * float(eps))
-    linked_partial = cpairs.where(~F.col("full")).select("f1", "f2").join(a, "f1").join(b, "f2").where(sq <= e2).select("f1", "f2").distinct()
-    links = cpairs.where("full").select("f1", "f2").unionByName(linked_partial)
-    ids = ccells.select("__f", "__cid")
-    edges = links.join(ids.withColumnRenamed("__f", "f1").withColumnRenamed("__cid", "a"), "f1").join(
-        ids.withColumnRenamed("__f", "f2").withColumnRenamed("__cid", "b"), "f2").select("a", "b")
-    comp = connected_components(ids.select(F.col("__cid").alias("id")), edges)
+    pts, cells = _fine_cells(points, id_col, cols, eps)
+    pairs = _cell_pairs(cells, len(cols), eps)
+    sparse = cells.where(F.col("n") < min_samples).select("cell")
+    counts = _counts(pts.join(sparse, "cell", "left_semi"), pts, cells, pairs, cols, eps)
+    lonely = counts.where(F.col("n_within") < min_samples).select("__id", F.lit(True).alias("__lonely"))
+    pts = materialize(pts.join(lonely, "__id", "left").withColumn("__core", F.col("__lonely").isNull()), "core-points")
+    cores, others = pts.where("__core"), pts.where(~F.col("__core"))
+    ids = materialize(cores.groupBy("cell").agg(F.min("__id").alias("id")), "core-cells")
+    linked = pairs.where(F.col("c1") < F.col("c2")).join(ids.toDF("c1", "a"), "c1").join(ids.toDF("c2", "b"), "c2")
+    near = connected_components(ids.select("id"), linked.where("full").select("a", "b"))
+    apart = linked.where(~F.col("full")).join(near.toDF("a", "la"), "a").join(near.toDF("b", "lb"), "b").where(
+        F.col("la") != F.col("lb")).select("c1", "c2", "la", "lb")
+    links = _close_points(cores, cores, apart, cols, eps).select(F.col("la").alias("a"), F.col("lb").alias("b")).distinct()
+    far = connected_components(near.select(F.col("label").alias("id")).distinct(), links)
+    comp = near.join(far.toDF("label", "__l"), "label").select("id", F.col("__l").alias("label"))
     ranked = rank_within(comp.select("label").distinct(), [], ["label"], name="__rank")
-    cell_cluster = ids.join(comp.withColumnRenamed("id", "__cid"), "__cid").join(ranked, "label").select(
-        "__f", (F.col("__rank") - 1).cast("int").alias("cluster")
-    )
-    cell_cluster = materialize(cell_cluster, "cell-clusters")
-    # Border points: the lowest cluster among core cells with a core point within eps.
-    border_pts = pts.where(~F.col("__core"))
-    bpairs = _pairs_of(
-        border_pts.groupBy("__f").agg(F.first("__c").alias("__c"), F.count(F.lit(1)).alias("n"),
-                                      *[F.min(c).alias(f"__lo{i}") for i, c in enumerate(cols)],
-                                      *[F.max(c).alias(f"__hi{i}") for i, c in enumerate(cols)]),
-        ccells, d, eps,
-    ).join(cell_cluster.withColumnRenamed("__f", "f2"), "f2")
-    by_full = border_pts.select("__id", "__f").join(bpairs.where("full").withColumnRenamed("f1", "__f"), "__f").select("__id", "cluster")
-    pb = border_pts.select("__id", F.col("__f").alias("f1"), *[F.col(c).alias(f"__a_{c}") for c in cols]).join(
-        bpairs.where(~F.col("full")).select("f1", "f2", "cluster"), "f1").join(b, "f2").where(sq <= e2).select("__id", "cluster")
-    border = by_full.unionByName(pb).groupBy("__id").agg(F.min("cluster").alias("__border"))
-    out = pts.select("__id", "__f", "__core").join(cell_cluster, "__f", "left").join(border, "__id", "left")
+    clusters = materialize(ids.join(comp, "id").join(ranked, "label").select(
+        "cell", (F.col("__rank") - 1).cast("int").alias("cluster")), "cell-clusters")
+    # Border points: the lowest cluster among cells with a core point within eps, their own cell included.
+    around = pairs.join(others.select(F.col("cell").alias("c1")).distinct(), "c1", "left_semi").join(clusters.toDF("c2", "cluster"), "c2")
+    whole = around.where("full").select("c1", "cluster").unionByName(clusters.toDF("c1", "cluster"))
+    whole = others.select("__id", F.col("cell").alias("c1")).join(whole, "c1").select("__id", "cluster")
+    part = _close_points(others, cores, around.where(~F.col("full")), cols, eps).select("__id", "cluster")
+    border = whole.unionByName(part).groupBy("__id").agg(F.min("cluster").alias("__border"))
+    out = pts.select("__id", "cell", "__core").join(clusters, "cell", "left").join(border, "__id", "left")
     return out.select(
         F.col("__id").alias(id_col),
         F.when(F.col("__core"), F.col("cluster")).otherwise(F.coalesce(F.col("__border"), F.lit(-1))).cast("int").alias("cluster"),
         F.col("__core").alias("is_core"),
     )
-
-
-# Points per occupied fine cell from which whole-cell counting beats pair enumeration.
-DENSE_CELL_POINTS = 16
-
-
-def occupancy(points: DataFrame, id_col: str, cols: Sequence[str], eps: float) -> float:
-    """Mean number of points per occupied fine cell (one aggregation)."""
-    pts, _ = _fine_grid(points, id_col, cols, eps)
-    r = pts.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("__f").alias("cells")).first()
-    return (r["n"] / r["cells"]) if r["cells"] else 0.0
-
-
-def neighbor_counts_auto(points: DataFrame, id_col: str, cols: Sequence[str], eps: float) -> DataFrame:
-    """Neighbour counts, by whole cells when the fine cells are dense, else by pairs."""
-    if occupancy(points, id_col, cols, eps) >= DENSE_CELL_POINTS:
-        return cell_neighbor_counts(points, id_col, cols, eps)
-    return neighbor_counts(points, id_col, cols, eps)
-
-
-def dbscan_auto(points: DataFrame, id_col: str, cols: Sequence[str], eps: float = 1.5, min_samples: int = 5) -> DataFrame:
-    """DBSCAN by whole cells when the fine cells are dense, else by pairs."""
-    if occupancy(points, id_col, cols, eps) >= DENSE_CELL_POINTS:
-        return cell_dbscan(points, id_col, cols, eps, min_samples)
-    return dbscan(points, id_col, cols, eps, min_samples)

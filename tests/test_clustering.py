@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from caudal.operators.density import dbscan, kth_neighbor_distance, neighbor_counts
-from caudal.operators.kmeans import assign_clusters, fit_kmeans_many
+from caudal.operators.kmeans import _seed_centers, assign_clusters, fit_kmeans_many
 from caudal.operators.silhouette import mean_silhouettes
 from caudal.plans import accounts as A
 
@@ -17,8 +18,9 @@ def _points(spark, n=300, seed=5):
     return spark.createDataFrame(rows, "id long, a double, b double, c double"), x
 
 
-def test_dbscan_and_neighbors_equal_brute_force(spark):
-    df, x = _points(spark)
+@pytest.mark.parametrize("n, seed", [(300, 5), (450, 11)])
+def test_dbscan_and_neighbors_equal_brute_force(spark, n, seed):
+    df, x = _points(spark, n, seed)
     d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
     counts = (d <= 1.5).sum(1)
     got = {r.id: r.n_within for r in neighbor_counts(df, "id", ["a", "b", "c"], 1.5).collect()}
@@ -107,14 +109,19 @@ def test_elbow_k1_is_twice_rows(spark, sf):
     assert all(rows[k + 1] <= rows[k] * 1.01 for k in range(1, 10))
 
 
-def test_cell_methods_equal_pair_methods(spark):
-    from caudal.operators.density import cell_dbscan, cell_neighbor_counts
+def test_seeding_draws_from_all_rows_in_proportion_to_squared_distance(spark):
+    # 20 rows at 0, 10 at 1 and 1 at 10: after a first centre at 0, 10 is drawn with chance 100 / 110.
+    rows = [(i, 0.0) for i in range(20)] + [(20 + i, 1.0) for i in range(10)] + [(30, 10.0)]
+    df = spark.createDataFrame(rows, "id long, a double")
+    feats = df.select(F.array("a").alias("__x"), F.xxhash64("id").alias("__h"))
+    c = _seed_centers(feats, 2, 4000)[:, :, 0]
+    assert abs((c[:, 0] == 0).mean() - 20 / 31) < 0.04
+    assert abs((c[c[:, 0] == 0, 1] == 10).mean() - 100 / 110) < 0.03
+    assert (c[:, 0] != c[:, 1]).all()
+    again = _seed_centers(feats.repartition(5), 2, 4000)[:, :, 0]
+    assert (again == c).all()
 
-    df, x = _points(spark, n=450, seed=11)
-    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
-    counts = (d <= 1.5).sum(1)
-    got = {r.id: r.n_within for r in cell_neighbor_counts(df, "id", ["a", "b", "c"], 1.5).collect()}
-    assert all(got[i] == counts[i] for i in range(len(x)))
-    pair = {r.id: (r.cluster, r.is_core) for r in dbscan(df, "id", ["a", "b", "c"]).collect()}
-    cell = {r.id: (r.cluster, r.is_core) for r in cell_dbscan(df, "id", ["a", "b", "c"]).collect()}
-    assert pair == cell
+
+def test_more_clusters_than_different_rows(spark):
+    df = spark.createDataFrame([(1, 2.0), (2, 2.0), (3, 5.0)], "id long, a double")
+    assert fit_kmeans_many(df, ["a"], [4], n_init=3, id_cols=["id"])[4].inertia == 0
