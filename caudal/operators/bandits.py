@@ -117,6 +117,22 @@ def stopping_rounds(rounds: DataFrame, target: int = 4, threshold: float = 0.05,
     )
 
 
+def replay_greedy(rounds: DataFrame) -> DataFrame:
+    """What always playing the best arm so far would have earned, estimated from the log.
+
+    An event counts for the policy when its arm is the one with the largest value over strictly earlier rounds (0 for
+    an unplayed arm, ties to the lowest arm). One row per experiment; null means where no event matches."""
+    vals = F.slice(value_before(rounds), 1, F.col("k_exp"))
+    df = rounds.withColumn("__match", F.array_position(vals, F.array_max(vals)) == F.col("arm"))
+    out = df.groupBy("experiment").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.count_if("__match").alias("n_matched"),
+        F.avg("reward").alias("logged_mean"),
+        F.avg(F.when(F.col("__match"), F.col("reward"))).alias("policy_mean"),
+    )
+    return out.withColumn("uplift", F.col("policy_mean") - F.col("logged_mean"))
+
+
 # --------------------------------------------------------------------------- policies
 
 

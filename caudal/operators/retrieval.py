@@ -11,6 +11,7 @@ keep a per-question top-k inside each task before the final shuffle.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caudal.functions.text import clean_text, word_tokens
+from caudal.session import materialize
 
 
 def chunk_words(df: DataFrame, text_col: str, size: int, keys: Sequence[str]) -> DataFrame:
@@ -83,13 +85,13 @@ def top_k_chunks(chunks: DataFrame, questions: DataFrame, k: int = 4, chunk_keys
 def contexts(hits: DataFrame, chunks: DataFrame, questions: DataFrame, style: str = "page",
              keys=("doc_id", "page", "chunk_no")) -> DataFrame:
     """Per question the retrieved chunks joined in rank order with a line break, three
-    hyphens and a line break; each prefixed ``[Page p] `` (style ``page``), ``[Rows s-e] ``
+    hyphens and a line break; each prefixed ``[Page p] `` (style ``page``), a line ``[Rows s-e]``
     (style ``rows``) or nothing (``plain``)."""
     j = hits.join(chunks, list(keys))
     if style == "page":
         item = F.concat(F.lit("[Page "), F.col("page").cast("string"), F.lit("] "), F.col("text"))
     elif style == "rows":
-        item = F.concat(F.lit("[Rows "), F.col("row_start").cast("string"), F.lit("-"), F.col("row_end").cast("string"), F.lit("] "), F.col("chunk"))
+        item = F.concat(F.lit("[Rows "), F.col("row_start").cast("string"), F.lit("-"), F.col("row_end").cast("string"), F.lit("]\n"), F.col("chunk"))
     else:
         item = F.col("text")
     agg = j.groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct("rank", item.alias("t")))).alias("__h"))
@@ -102,9 +104,9 @@ def contexts(hits: DataFrame, chunks: DataFrame, questions: DataFrame, style: st
 
 def build_prompts(ctx: DataFrame, questions: DataFrame, template: str) -> DataFrame:
     """Fill a template holding ``{context}`` and ``{question}`` for every question."""
-    j = ctx.join(questions, "question_id")
+    j = ctx.join(questions.withColumn("__q", F.coalesce("question", F.lit(""))), "question_id")
     parts = template.replace("%", "%%").replace("{context}", "%1$s").replace("{question}", "%2$s")
-    return j.withColumn("prompt", F.format_string(parts, F.col("context"), F.col("question")))
+    return j.withColumn("prompt", F.format_string(parts, F.col("context"), F.col("__q"))).drop("__q")
 
 
 # --------------------------------------------------------------------------- embedding hook
@@ -127,6 +129,75 @@ def hashing_embedder(dim: int = 256) -> Callable[[list[str]], list[list[float]]]
     return embed
 
 
+def letter_counts(texts: list[str]) -> list[list[float]]:
+    """Offline stand-in embedder: how often each letter a to z occurs, in either case; all else is ignored."""
+    out = []
+    for t in texts:
+        n = np.bincount(np.frombuffer(t.encode("utf-8", "surrogatepass"), dtype=np.uint8), minlength=256)
+        out.append((n[65:91] + n[97:123]).astype(float).tolist())
+    return out
+
+
+# Questions whose vectors travel to the store in one pass.
+QUESTION_BLOCK = 4096
+
+
+def _best_in_batches(ids: list, q: np.ndarray, keys: list[str], k: int) -> Callable:
+    """A task function: for every question the ``k`` most similar chunks of each batch, ties to the first by key."""
+    qn = np.linalg.norm(q, axis=1)
+
+    def run(batches):
+        for pdf in batches:
+            pdf = pdf.sort_values(keys, na_position="first", ignore_index=True)
+            if {len(v) for v in pdf["embedding"]} - {q.shape[1]}:
+                raise ValueError(f"stored vectors and question vectors ({q.shape[1]} numbers) differ in length")
+            if pdf.empty:
+                continue
+            x = np.array(pdf["embedding"].tolist(), dtype=float)
+            norms = np.outer(qn, pdf["norm"].to_numpy(dtype=float))
+            scores = np.divide(q @ x.T, norms, out=np.zeros_like(norms), where=norms > 0)
+            left = scores.copy()
+            for _ in range(min(k, len(pdf))):
+                best = left.argmax(axis=1)
+                hit = pdf.loc[best, keys].reset_index(drop=True)
+                hit.insert(0, "question_id", ids)
+                hit["score"] = scores[np.arange(len(ids)), best]
+                left[np.arange(len(ids)), best] = -np.inf
+                yield hit
+
+    return run
+
+
+def search_store(store: DataFrame, questions: DataFrame, embedder: Callable[[list[str]], list[list[float]]], k: int = 4,
+                 chunk_keys: Sequence[str] = ("doc_id", "page", "chunk_no")) -> DataFrame:
+    """Per question the ``k`` chunks of ``store`` with the highest cosine of stored vector and question vector.
+
+    Ties go to the earlier chunk; an all-zero vector scores 0; chunks without a vector are passed over. Each block of
+    questions makes one pass over the keys and vectors of the store, and every batch of chunks passes on ``k`` hits per
+    question. The driver holds the vectors of one block of questions at a time. Columns: question_id, rank, keys, score."""
+    keys = list(chunk_keys)
+    vectors = store.where(F.col("embedding").isNotNull()).select(*keys, "embedding", "norm")
+    types = {f.name: f.dataType.simpleString() for f in store.schema.fields}
+    id_type = questions.schema["question_id"].dataType.simpleString()
+    schema = ", ".join([f"question_id {id_type}", *[f"{c} {types[c]}" for c in keys], "score double"])
+    w = Window.partitionBy("question_id").orderBy(F.col("score").desc(), *[F.col(c).asc_nulls_first() for c in keys])
+
+    def search(block: list) -> DataFrame:
+        task = _best_in_batches([r[0] for r in block], np.array([r[1] for r in block], dtype=float), keys, k)
+        ranked = vectors.mapInPandas(task, schema).withColumn("rank", F.row_number().over(w).cast("int"))
+        return materialize(ranked.where(F.col("rank") <= k).select("question_id", "rank", *keys, "score"), "search-hits")
+
+    asked = embed(questions.select("question_id", "question"), "question", embedder)
+    rows = asked.select("question_id", "embedding", "error").toLocalIterator()
+    found = questions.sparkSession.createDataFrame([], schema).withColumn("rank", F.lit(0)).select("question_id", "rank", *keys, "score")
+    while block := list(itertools.islice(rows, QUESTION_BLOCK)):
+        failed = [r for r in block if r["error"]]
+        if failed:
+            raise ValueError(f"no vector for question {failed[0]['question_id']}: {failed[0]['error']}")
+        found = found.unionByName(search(block))
+    return found
+
+
 def embed(df: DataFrame, text_col: str, embedder: Callable[[list[str]], list[list[float]]], batch_size: int = 64) -> DataFrame:
     """Add ``embedding`` (array<double>), ``norm`` and ``error`` by calling ``embedder`` on
     batches of texts inside the tasks. A failing batch is retried one text at a time so that
@@ -183,6 +254,6 @@ def parse_responses(df: DataFrame, col: str) -> DataFrame:
 
 
 def best_passage_generator(prompts: pd.Series) -> pd.Series:
-    """Offline default generator: the first passage of the context in a prompt, between ``Contexto:`` and ``Pregunta:``."""
-    context = prompts.fillna("").map(lambda p: p.partition("Contexto:\n")[2].rpartition("\n\nPregunta:")[0])
+    """Offline default generator: the first passage of the context in a prompt, between ``CONTEXT:`` and ``QUESTION:``."""
+    context = prompts.fillna("").map(lambda p: p.partition("CONTEXT:\n")[2].rpartition("\n\nQUESTION:")[0])
     return context.map(lambda c: c.split("\n---\n")[0])

@@ -6,19 +6,30 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.functions.text import clean_text
 from caudal.operators import retrieval as RV
+from caudal.plans.customers import row_chunks_query
+from caudal.session import materialize, run_dir
 from caudal.sources.tables import read_table
 
 CHUNK_WORDS = 500
 TOP_K = 4
 TABLE_FIELDS = 10
-PROMPT_TEMPLATE = (
-    "Responde la pregunta usando solo el contexto.\n\nContexto:\n{context}\n\nPregunta: {question}\nRespuesta:"
-)
+PROMPT_TEMPLATE = """You are a helpful assistant.
+Answer using ONLY the {source}.
+If the context is insufficient, say you don't know.
+{cite}
+
+CONTEXT:
+{{context}}
+
+QUESTION: {{question}}
+ANSWER:"""
+PAGE_PROMPT = PROMPT_TEMPLATE.format(source="context", cite="When you use a fact, cite the page like (Page X).")
+ROWS_PROMPT = PROMPT_TEMPLATE.format(source="context from the spreadsheet", cite="When you use facts, cite the row range like (Rows 10-20).")
 
 
 def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,21 +153,54 @@ def contexts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return RV.contexts(RV.top_k_chunks(ch, q, TOP_K), ch, q, style="page")
 
 
+def _answered(hits: DataFrame, source: Column, ctx: DataFrame, questions: DataFrame, template: str,
+              generator: Callable[[pd.Series], pd.Series]) -> DataFrame:
+    """One row per question with its prompt, answer and the sources of its hits in rank order."""
+    prompts = materialize(RV.build_prompts(ctx, questions, template).select("question_id", "question", "prompt"), "prompts")
+    sources = hits.groupBy("question_id").agg(F.array_sort(F.collect_list(F.struct("rank", source.alias("s")))).alias("__s"))
+    out = prompts.join(answer(prompts, generator), "question_id").join(sources, "question_id", "left")
+    cited = F.coalesce(F.col("__s.s"), F.array().cast("array<string>"))
+    return out.select("question_id", "question", "prompt", "answer", cited.alias("sources"), "error")
+
+
 def answers(spark: SparkSession, data_dir: str, generator: Callable[[pd.Series], pd.Series] = RV.best_passage_generator) -> DataFrame:
+    """Answer every question from its retrieved page chunks."""
     ch = chunks(spark, data_dir)
     q = load_questions(spark, data_dir)
-    h = RV.top_k_chunks(ch, q, TOP_K)
-    ctx = RV.contexts(h, ch, q, style="page")
-    prompts = RV.build_prompts(ctx, q, PROMPT_TEMPLATE)
-    sources = h.groupBy("question_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", F.format_string("%s p.%d #%d", "doc_id", "page", "chunk_no").alias("s")))).alias("__s")
-    ).select("question_id", F.transform("__s", lambda x: x["s"]).alias("sources"))
-    out = answer(prompts, generator)
-    return out.join(q, "question_id").join(sources, "question_id", "left").select(
-        "question_id", "question", "answer", "sources", "error"
+    h = materialize(RV.top_k_chunks(ch, q, TOP_K), "page-hits")
+    source = F.format_string("%s p.%d #%d", "doc_id", "page", "chunk_no")
+    return _answered(h, source, RV.contexts(h, ch, q, style="page"), q, PAGE_PROMPT, generator)
+
+
+def search(spark: SparkSession, store_path: str, questions: DataFrame, embedder: Callable) -> DataFrame:
+    """The chunks of a saved store most similar to each question, with their text. ``embedder`` must be the store's own."""
+    store = spark.read.parquet(store_path)
+    found = RV.search_store(store, questions, embedder, TOP_K)
+    return found.join(store.select("doc_id", "page", "chunk_no", "text"), ["doc_id", "page", "chunk_no"]).select(
+        "question_id", "rank", "doc_id", "page", "chunk_no", "score", "text"
     )
 
 
+def spreadsheet_answers(blocks: DataFrame, questions: DataFrame, embedder: Callable = RV.letter_counts,
+                        generator: Callable[[pd.Series], pd.Series] = RV.best_passage_generator) -> DataFrame:
+    """Answer every question from the blocks of spreadsheet rows most similar to it, citing row ranges."""
+    store = materialize(RV.embed(blocks, "chunk", embedder), "row-block-store")
+    h = RV.search_store(store, questions, embedder, TOP_K, chunk_keys=["chunk_id"])
+    h = materialize(h.join(store.select("chunk_id", "row_start", "row_end", "chunk"), "chunk_id"), "row-hits")
+    ctx = RV.contexts(h.select("question_id", "rank", "chunk_id"), store, questions, style="rows", keys=["chunk_id"])
+    return _answered(h, F.format_string("%d-%d", "row_start", "row_end"), ctx, questions, ROWS_PROMPT, generator)
+
+
+def search_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the chunk store with letter counts as vectors, then search it for every question."""
+    path = run_store_job(spark, data_dir, run_dir(spark, "chunk-store"), embedder=RV.letter_counts)
+    return search(spark, path, load_questions(spark, data_dir), RV.letter_counts)
+
+
+def spreadsheet_answers_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spreadsheet_answers(row_chunks_query(spark, data_dir), load_questions(spark, data_dir))
+
+
 def answers_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers(spark, data_dir)
 

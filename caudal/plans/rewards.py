@@ -118,6 +118,10 @@ def stopping_round_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.stopping_rounds(rounds(spark, data_dir)).select("experiment", "rounds", "stop_round", "lead_at_stop")
 
 
+def replay_greedy_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.replay_greedy(rounds(spark, data_dir))
+
+
 def beta_posteriors_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return beta_posteriors(events(spark, data_dir))
 
@@ -175,3 +179,15 @@ ARM_FINAL_VALUES = "WITH " + _EVENTS_CTE + """,
 a AS (SELECT experiment, arm, count(*) AS n_plays, sum(reward) AS total_reward, avg(reward) AS mean_reward,
         quantile_cont(reward, 0.5) AS median_reward FROM ev GROUP BY experiment, arm)
 SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY mean_reward DESC, arm) = 1 AS best FROM a"""
+
+GREEDY_REPLAY = "WITH " + _EVENTS_CTE + """,
+k AS (SELECT experiment, unnest(range(1, max(arm) + 1)) AS cand FROM ev GROUP BY experiment),
+v AS (SELECT event_id, ev.experiment, arm, reward, cand,
+        coalesce(avg(reward) FILTER (WHERE arm = cand) OVER (PARTITION BY ev.experiment, cand ORDER BY round
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS value
+      FROM ev JOIN k ON ev.experiment = k.experiment),
+m AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY value DESC, cand) = 1)
+SELECT experiment, count(*) AS n_events, count(*) FILTER (WHERE arm = cand) AS n_matched, avg(reward) AS logged_mean,
+  avg(reward) FILTER (WHERE arm = cand) AS policy_mean,
+  avg(reward) FILTER (WHERE arm = cand) - avg(reward) AS uplift
+FROM m GROUP BY experiment"""

@@ -11,11 +11,12 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
@@ -30,8 +31,8 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def read_xlsx_sheet(data: bytes, sheet: str | int = 0) -> list[list[str | None]]:
-    """Cell text of one sheet (by name or 0-based position) as rows of strings."""
+def read_xlsx_sheet(data: bytes, sheet: str | int = 0) -> list[tuple[int, list[str | None]]]:
+    """Row number and cell text of each stored row of one sheet (by name or 0-based position)."""
     z = zipfile.ZipFile(io.BytesIO(data))
     shared: list[str] = []
     if "xl/sharedStrings.xml" in z.namelist():
@@ -65,41 +66,50 @@ def read_xlsx_sheet(data: bytes, sheet: str | int = 0) -> list[list[str | None]]
                     val = shared[int(val)]
             cells[_col_index(c.get("r"))] = val
         width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
+        # Blank rows may be left out of the file; a row without a number follows the one before.
+        number = int(row.get("r") or (rows[-1][0] + 1 if rows else 1))
+        rows.append((number, [cells.get(i) for i in range(width)]))
     return rows
 
 
-def read_workbooks(spark: SparkSession, pattern: str, sheet: str | int = 0) -> DataFrame:
+def _header(rows: list[tuple[int, list[str | None]]]) -> list[str]:
+    names = rows[0][1] if rows else []
+    return [(h.strip() if h and h.strip() else f"V{i + 1}") for i, h in enumerate(names)]
+
+
+def read_workbooks(spark: SparkSession, pattern: str, sheet: str | int = 0, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per data row of the chosen sheet of every workbook matching ``pattern``.
 
-    The first row gives the column names (a blank header becomes ``V<position>``); all
-    values stay text. ``source_file`` and ``row_number`` (from 1, after the header) are kept.
-    Workbooks must share their header; a missing column reads as null.
+    The first row gives the column names (a blank header becomes ``V<position>``); all values stay text. Workbooks may
+    differ in their columns: the result has those of every workbook, by position and name, and null where one lacks a
+    column. Finding them reads the folder once more, unless ``columns`` names the ones to return. ``source_file`` and
+    ``row_number`` (as in the sheet, the row below the header being 1) are added.
     """
     files = spark.read.format("binaryFile").load(pattern).select("path", "content")
-    first = files.limit(1).collect()
-    if not first:
-        raise FileNotFoundError(pattern)
-    header = read_xlsx_sheet(bytes(first[0]["content"]), sheet)[0]
-    names = [(h.strip() if h and h.strip() else f"V{i + 1}") for i, h in enumerate(header)]
-    schema = ", ".join([f"`{n}` string" for n in names] + ["source_file string", "row_number long"])
+    if columns is None:
+        def headers(batches):
+            for pdf in batches:
+                found = [(n, i) for c in pdf["content"] for i, n in enumerate(_header(read_xlsx_sheet(bytes(c), sheet)))]
+                yield pd.DataFrame(found, columns=["name", "position"])
+
+        found = files.mapInPandas(headers, "name string, position int").groupBy("name").agg(F.min("position").alias("position"))
+        columns = [r["name"] for r in found.orderBy("position", "name").collect()]
+        if not columns and files.isEmpty():
+            raise FileNotFoundError(pattern)
+    names = list(columns)
+    quoted = ["`" + n.replace("`", "``") + "` string" for n in names]
+    schema = ", ".join([*quoted, "source_file string", "row_number long"])
 
     def run(batches):
         for pdf in batches:
             out = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 rows = read_xlsx_sheet(bytes(content), sheet)
-                head = rows[0] if rows else []
-                hn = [(h.strip() if h and h.strip() else f"V{i + 1}") for i, h in enumerate(head)]
-                for k, r in enumerate(rows[1:], start=1):
-                    rec = {n: None for n in names}
-                    for i, v in enumerate(r):
-                        if i < len(hn) and hn[i] in rec:
-                            rec[hn[i]] = v
-                    rec["source_file"] = path
-                    rec["row_number"] = k
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=names + ["source_file", "row_number"])
+                head = _header(rows)
+                for number, cells in rows[1:]:
+                    rec = dict(zip(head, cells))
+                    out.append([*[rec.get(n) for n in names], path, number - rows[0][0]])
+            yield pd.DataFrame(out, columns=[*names, "source_file", "row_number"])
 
     return files.mapInPandas(run, schema)
 

@@ -4,6 +4,8 @@ import os
 import re
 import tempfile
 
+import numpy as np
+import pytest
 from helpers import assert_matches_sql
 from pyspark.sql import functions as F
 
@@ -100,8 +102,16 @@ def test_workbook_and_pdf_readers(spark):
         z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="rId1" Target="worksheets/sheet1.xml"/></Relationships>')
         z.writestr("xl/sharedStrings.xml", '<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><si><t>id</t></si><si><t>C9</t></si></sst>')
         z.writestr("xl/worksheets/sheet1.xml", sheet)
-    rows = read_workbooks(spark, folder + "/*.xlsx", sheet="hoja").collect()
-    assert rows[0].id == "C9" and rows[0].V2 == "7" and rows[0].zona is None and rows[0].row_number == 1
+    # A second workbook with another column and a blank second row that the file leaves out.
+    other = sheet.replace("<t>zona</t>", "<t>monto</t>").replace('row r="2"', 'row r="3"').replace('"A2"', '"A3"').replace('"B2"', '"C3"')
+    with zipfile.ZipFile(os.path.join(folder, "a.xlsx")) as a, zipfile.ZipFile(os.path.join(folder, "b.xlsx"), "w") as z:
+        for name in a.namelist():
+            z.writestr(name, other if name.endswith("sheet1.xml") else a.read(name))
+    got = read_workbooks(spark, folder + "/*.xlsx", sheet="hoja")
+    assert got.columns == ["id", "V2", "monto", "zona", "source_file", "row_number"]
+    rows = got.orderBy("source_file").collect()
+    assert tuple(rows[0])[:4] == ("C9", "7", None, None) and rows[0].row_number == 1
+    assert tuple(rows[1])[:4] == ("C9", None, "7", None) and rows[1].row_number == 2
     with open(os.path.join(folder, "r.pdf"), "wb") as fh:
         fh.write(b"page one|page two")
     pages = read_pages(spark, folder + "/*.pdf", lambda b: b.decode().split("|")).orderBy("page").collect()
@@ -136,3 +146,30 @@ def test_the_generator_sees_the_question_and_errors_stay_with_their_prompt(spark
     got = {r.question_id: (r.answer, r.error) for r in answer(prompts, generator).collect()}
     assert got.pop(3) == (None, "ValueError: made up for the test")
     assert got == {i: (f"QUESTION {i}", None) for i in (0, 1, 2, 4, 5)}
+
+
+def test_store_search_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(RV, "QUESTION_BLOCK", 2)
+    texts = ["abc", "AB", "", "ñ 12", "zz", "aabb", "cab", "hola a todos"]
+    chunks = spark.createDataFrame([("d", 1 + i // 3, 1 + i % 3, t) for i, t in enumerate(texts)], "doc_id string, page int, chunk_no int, text string")
+    store = RV.embed(chunks.repartition(3), "text", RV.letter_counts).persist()
+    asked = [(1, "ab"), (2, "ABC?"), (3, ""), (4, None), (5, "todo")]
+    got = RV.search_store(store, spark.createDataFrame(asked, "question_id long, question string"), RV.letter_counts, 4)
+    vec = [np.array(v) for v in RV.letter_counts(texts)]
+    for i, t in asked:
+        q = np.array(RV.letter_counts([t or ""])[0])
+        scores = [float(q @ v / (np.linalg.norm(q) * np.linalg.norm(v))) if q.any() and v.any() else 0.0 for v in vec]
+        want = sorted(range(len(texts)), key=lambda j: (-scores[j], j))[:4]
+        hits = got.where(F.col("question_id") == i).orderBy("rank").collect()
+        assert [(h.page - 1) * 3 + h.chunk_no - 1 for h in hits] == want
+        assert all(abs(h.score - scores[j]) < 1e-12 for h, j in zip(hits, want))
+    with pytest.raises(Exception, match="differ in length"):
+        RV.search_store(store, spark.createDataFrame(asked, "question_id long, question string"), RV.hashing_embedder(8), 4)
+
+
+def test_spreadsheet_answers_cite_their_rows(spark):
+    blocks = spark.createDataFrame([(1, 1, 40, "aaa"), (2, 41, 80, "bbb"), (3, 81, 99, "ab 100%")], "chunk_id long, row_start long, row_end long, chunk string")
+    questions = spark.createDataFrame([(7, "B?")], "question_id long, question string")
+    row = Rp.spreadsheet_answers(blocks, questions, generator=lambda prompts: prompts.str.len().astype(str)).first()
+    assert row.sources == ["41-80", "81-99", "1-40"] and row.answer == str(len(row.prompt)) and row.error is None
+    assert "CONTEXT:\n[Rows 41-80]\nbbb\n---\n[Rows 81-99]\nab 100%\n---\n[Rows 1-40]\naaa\n\nQUESTION: B?\nANSWER:" in row.prompt

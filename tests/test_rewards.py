@@ -11,6 +11,7 @@ def test_reward_queries_match_sql(spark, sf, con):
     assert_matches_sql(R.prior_means_query(spark, sf), con, R.PRIOR_MEANS)
     assert_matches_sql(R.beta_posteriors_query(spark, sf), con, R.BETA_POSTERIORS)
     assert_matches_sql(R.final_values_query(spark, sf), con, R.ARM_FINAL_VALUES)
+    assert_matches_sql(R.replay_greedy_query(spark, sf), con, R.GREEDY_REPLAY)
 
 
 def test_value_history_laws(spark, odd):
