@@ -189,7 +189,8 @@ def gamma_draws(shape: np.ndarray, keys: np.ndarray) -> np.ndarray:
     c = 1.0 / np.sqrt(9.0 * d)
     out = np.full(shape.shape, np.nan)
     todo = np.ones(shape.shape, dtype=bool)
-    for attempt in range(64):
+    attempt = 0
+    while todo.any():
         u1, u2, u3 = (_uniforms(keys, 3 * attempt + j + 1) for j in range(3))
         x = np.sqrt(-2.0 * np.log(u1)) * np.cos(2.0 * np.pi * u2)
         v = (1.0 + c * x) ** 3
@@ -198,9 +199,7 @@ def gamma_draws(shape: np.ndarray, keys: np.ndarray) -> np.ndarray:
         take = todo & ok
         out[take] = (d * v)[take]
         todo &= ~ok
-        if not todo.any():
-            break
-    out[todo] = shape[todo]
+        attempt += 1
     return out
 
 

@@ -1,9 +1,8 @@
 """Row numbers and running aggregates that stay parallel when one group holds most rows.
 
 A window ``partitionBy(key).orderBy(t)`` puts each key in a single task, so a key holding a
-third of a 100 TB table would run on one core. Above a checked group size (``SINGLE_TASK_ROWS``,
-measured with one partial aggregation) these operators instead range-partition on
-``(key, order...)``: Spark samples the composite key, so a hot key is cut into many
+third of a 100 TB table would run on one core. These operators range-partition on
+``(key, order...)`` instead: Spark samples the composite key, so a hot key is cut into many
 partitions. Each partition computes its local positions or partial sums, a tiny table of
 per-(partition, key) totals is turned into offsets, and the offsets are joined back. The
 offset table has at most one row per partition and key, so AQE can broadcast it when small.
@@ -19,18 +18,7 @@ from pyspark.sql import functions as F
 from caudal.session import materialize, shuffle_partitions
 
 _POS_MASK = (1 << 33) - 1
-
-# Largest group (rows) that one task may hold for a plain window or an exact percentile
-# buffer. Above it the range-partitioned path splits the group across tasks.
-SINGLE_TASK_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """Row count of the largest ``by`` group (one partial aggregation; a scalar returns)."""
-    if not by:
-        return int(df.count())
-    v = df.groupBy(*by).agg(F.count(F.lit(1)).alias("__group_rows")).agg(F.max("__group_rows")).first()[0]
-    return int(v or 0)
+_COMBINE = {"sum": F.sum, "sum_before": F.sum, "max": F.max, "min": F.min, "group_max": F.max, "group_sum": F.sum}
 
 
 def _cols(xs: Sequence[str | Column]) -> list[Column]:
@@ -76,43 +64,17 @@ def rank_within(
     With an empty ``by`` this is a global row number over the whole table.
     """
     by = list(by)
-    if num_partitions is None and largest_group(df, by) <= SINGLE_TASK_ROWS:
-        w = Window.partitionBy(*by).orderBy(*_cols(order))
-        return df.withColumn(name, F.row_number().over(w).cast("long"))
-    order_cols = [F.col(b) for b in by] + _cols(order)
-    s = _range_sorted(df, order_cols, num_partitions)
+    s = _range_sorted(df, [F.col(b) for b in by] + _cols(order), num_partitions)
     firsts = s.groupBy("__pid", *by).agg(
         F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__cnt")
     )
     w = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = firsts.withColumn("__off", F.coalesce(F.sum("__cnt").over(w), F.lit(0)))
-    offsets = offsets.drop("__cnt")
+    offsets = firsts.withColumn("__off", F.coalesce(F.sum("__cnt").over(w), F.lit(0))).drop("__cnt")
     out = _null_safe_join(s, offsets, ["__pid", *by])
     out = out.withColumn(name, (F.col("__off") + F.col("__pos") - F.col("__first") + 1).cast("long"))
     return out.drop("__pid", "__pos", "__first", "__off")
 
 
-def _window_running(df: DataFrame, by: list[str], order: list[Column], aggs: dict[str, tuple[str, Column]]) -> DataFrame:
-    """Running aggregates with one window per group, for groups that fit a task."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w_before = w.rowsBetween(Window.unboundedPreceding, -1)
-    out = df
-    for name, (kind, expr) in aggs.items():
-        if kind == "sum_before":
-            val = F.coalesce(F.sum(expr).over(w_before), F.lit(0))
-        elif kind == "group_max":
-            val = F.max(expr).over(Window.partitionBy(*by))
-        elif kind == "sum":
-            val = F.coalesce(F.sum(expr).over(w), F.lit(0))
-        else:
-            val = _COMBINE[kind](expr).over(w)
-        out = out.withColumn(name, val)
-    return out
-
-
-_COMBINE = {"sum": F.sum, "sum_before": F.sum, "max": F.max, "min": F.min, "group_max": F.max}
-
-
 def running_aggregates(
     df: DataFrame,
     by: Sequence[str],
@@ -124,59 +86,32 @@ def running_aggregates(
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind ``sum``, ``max`` or
     ``min``; use ``("sum", lit(1))`` for a running count. Kind ``sum_before`` sums strictly
-    earlier rows only; ``group_max`` is the maximum over the whole group (no order). Nulls are skipped as in SQL, and a running sum is 0 (not null) before
-    any non-null value.
+    earlier rows only; ``group_max`` and ``group_sum`` cover the whole group (no order). Nulls
+    are skipped as in SQL, and a running sum is 0 (not null) before any non-null value.
     """
     by = list(by)
-    order_cols = _cols(order)
-    if num_partitions is None and largest_group(df, by) <= SINGLE_TASK_ROWS:
-        return _window_running(df, by, order_cols, aggs)
-    s = _range_sorted(df, [F.col(b) for b in by] + order_cols, num_partitions)
-    for name, (_, expr) in aggs.items():
-        s = s.withColumn(f"__v_{name}", expr)
+    s = _range_sorted(df, [F.col(b) for b in by] + _cols(order), num_partitions)
+    whole = {name for name, (kind, _) in aggs.items() if kind.startswith("group_")}
 
     # Per-partition running values, then per-partition totals turned into offsets.
-    w_local = (
-        Window.partitionBy("__pid", *by)
-        .orderBy("__pos")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    w_before = w_local.rowsBetween(Window.unboundedPreceding, -1)
-    local = s
-    for name, (kind, _) in aggs.items():
-        if kind == "sum_before":
-            local = local.withColumn(f"__l_{name}", F.sum(f"__v_{name}").over(w_before))
-        else:
-            local = local.withColumn(f"__l_{name}", _COMBINE[kind](f"__v_{name}").over(w_local))
-
-    totals = s.groupBy("__pid", *by).agg(
-        *[_COMBINE[kind](f"__v_{name}").alias(f"__t_{name}") for name, (kind, _) in aggs.items()]
-    )
+    upto = Window.partitionBy("__pid", *by).orderBy("__pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = upto.rowsBetween(Window.unboundedPreceding, -1)
+    local = s.select("*", *[_COMBINE[kind](expr).over(before if kind == "sum_before" else upto).alias(f"__l_{name}")
+                            for name, (kind, expr) in aggs.items() if name not in whole])
+    totals = s.groupBy("__pid", *by).agg(*[_COMBINE[kind](expr).alias(f"__t_{name}") for name, (kind, expr) in aggs.items()])
     w_prev = Window.partitionBy(*by).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     w_group = Window.partitionBy(*by)
-    offsets = totals.select(
-        "__pid",
-        *by,
-        *[
-            (F.max(f"__t_{name}").over(w_group) if kind == "group_max" else _COMBINE[kind](f"__t_{name}").over(w_prev)).alias(
-                f"__o_{name}"
-            )
-            for name, (kind, _) in aggs.items()
-        ],
-    )
+    offsets = totals.select("__pid", *by, *[_COMBINE[kind](f"__t_{name}").over(w_group if name in whole else w_prev).alias(f"__o_{name}")
+                                            for name, (kind, _) in aggs.items()])
     out = _null_safe_join(local, offsets, ["__pid", *by])
+    values = {}
     for name, (kind, _) in aggs.items():
-        lv, ov = F.col(f"__l_{name}"), F.col(f"__o_{name}")
-        if kind == "group_max":
-            val = ov
+        local_value, offset = F.col(f"__l_{name}"), F.col(f"__o_{name}")
+        if name in whole:
+            values[name] = offset
         elif kind in ("sum", "sum_before"):
-            val = F.coalesce(lv, F.lit(0)) + F.coalesce(ov, F.lit(0))
-        elif kind == "max":
-            val = F.when(ov.isNull(), lv).when(lv.isNull(), ov).otherwise(F.greatest(lv, ov))
+            values[name] = F.coalesce(local_value, F.lit(0)) + F.coalesce(offset, F.lit(0))
         else:
-            val = F.when(ov.isNull(), lv).when(lv.isNull(), ov).otherwise(F.least(lv, ov))
-        out = out.withColumn(name, val)
-    drop = ["__pid", "__pos"]
-    for name in aggs:
-        drop += [f"__v_{name}", f"__l_{name}", f"__o_{name}"]
-    return out.drop(*drop)
+            # Both skip nulls.
+            values[name] = (F.greatest if kind == "max" else F.least)(local_value, offset)
+    return out.withColumns(values).drop("__pid", "__pos", *[f"__{part}_{name}" for name in aggs for part in "lo"])

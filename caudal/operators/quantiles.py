@@ -1,11 +1,10 @@
 """Exact quantiles (linear interpolation between order statistics) that scale with skew.
 
 Spark's ``percentile`` aggregate keeps every value of a group in one buffer and merges the
-whole group in one task: fine while the largest group is below ``SINGLE_TASK_ROWS`` (checked
-with one partial aggregation), but not for a global median over billions of rows. Beyond
-that size the values are sorted once with a range partitioner (hot groups are cut across partitions),
-ranked with :func:`caudal.operators.ordering.rank_within`, and only the two order
-statistics around each requested position are kept. The result has one row per group.
+whole group in one task, which a global median over billions of rows doesn't fit. Here equal
+values are counted first. The distinct ones get the running sum of their counts from
+:func:`caudal.operators.ordering.running_aggregates`, which cuts hot groups across partitions, and a
+quantile is the smallest value whose sum passes its position.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.operators.ordering import SINGLE_TASK_ROWS, _null_safe_join, largest_group, rank_within
+from caudal.operators.ordering import running_aggregates
 
 
 def exact_quantiles(
@@ -24,7 +23,6 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     names: Sequence[str] | None = None,
-    tie_breaker: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group: ``n`` (non-null count) and one column per probability.
 
@@ -35,40 +33,19 @@ def exact_quantiles(
     by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     v = F.col(value) if isinstance(value, str) else value
-    base = df.select(*by, v.cast("double").alias("__x")).where(F.col("__x").isNotNull())
-    if largest_group(base, by) <= SINGLE_TASK_ROWS:
-        # Every group fits one task: the native exact percentile (partial maps of value counts,
-        # merged per group) needs no sort.
-        pct = F.percentile(F.col("__x"), [float(p) for p in probs])
-        out = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), pct.alias("__q"))
-        out = out.select(*by, "n", *[F.col("__q")[i].alias(names[i]) for i in range(len(probs))])
-        if not by:
-            out = df.sparkSession.range(1).join(out, F.lit(True), "left").drop("id")
-        return out
-    ranked = rank_within(base, by, [F.col("__x"), *[F.col(t) for t in tie_breaker]], name="__rk")
-    sizes = base.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    # Rank positions needed by each probability: floor(h)+1 and floor(h)+2 (1-based).
-    needs = sizes
-    for i, p in enumerate(probs):
-        h = (F.col("n") - 1) * F.lit(float(p))
-        needs = needs.withColumn(f"__h{i}", h).withColumn(f"__f{i}", F.floor(h).cast("long") + 1)
-    picked = _null_safe_join(ranked, needs, by)
-    conds = None
-    for i in range(len(probs)):
-        c = (F.col("__rk") == F.col(f"__f{i}")) | (F.col("__rk") == F.col(f"__f{i}") + 1)
-        conds = c if conds is None else conds | c
-    picked = picked.where(conds)
-    aggs = []
-    for i in range(len(probs)):
-        lo = F.max(F.when(F.col("__rk") == F.col(f"__f{i}"), F.col("__x")))
-        hi = F.max(F.when(F.col("__rk") == F.col(f"__f{i}") + 1, F.col("__x")))
-        frac = F.first(F.col(f"__h{i}")) - (F.first(F.col(f"__f{i}")) - 1)
-        aggs.append(F.when(hi.isNull(), lo).otherwise(lo + frac * (hi - lo)).alias(names[i]))
-    out = picked.groupBy(*by).agg(F.first("n").alias("n"), *aggs)
-    if not by:
-        # A global quantile always has exactly one row (nulls when there are no values).
-        out = df.sparkSession.range(1).join(out, F.lit(True), "left").drop("id")
-    return out
+    counts = df.select(*by, v.cast("double").alias("__x")).where("__x IS NOT NULL").groupBy(*by, "__x").agg(F.count(F.lit(1)).alias("__rows"))
+    ranked = running_aggregates(counts, by, ["__x"], {"__upto": ("sum", F.col("__rows")), "__n": ("group_sum", F.col("__rows"))})
+
+    def at(position: Column) -> Column:
+        return F.min(F.when(F.col("__upto") > position, F.col("__x")))
+
+    found = []
+    for p in probs:
+        h = (F.col("__n") - 1) * F.lit(float(p))
+        found.append(F.struct(at(F.floor(h)).alias("low"), at(F.floor(h) + 1).alias("high"), F.max(h - F.floor(h)).alias("share")))
+    out = ranked.groupBy(*by).agg(F.coalesce(F.max("__n"), F.lit(0)).alias("n"), *[q.alias(f"__q{i}") for i, q in enumerate(found)])
+    return out.select(*by, "n", *[
+        F.expr(f"IF(__q{i}.share > 0, __q{i}.low + __q{i}.share * (__q{i}.high - __q{i}.low), __q{i}.low)").alias(name) for i, name in enumerate(names)])
 
 
 def column_medians(df: DataFrame, cols: list[str]) -> DataFrame:

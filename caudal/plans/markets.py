@@ -8,6 +8,8 @@ parallel over symbols.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -149,48 +151,51 @@ def probability_matching(s: DataFrame, step: float = 0.04, lo: float = 0.01, hi:
     )
 
 
-def _backtest(pdf: pd.DataFrame, runs: int, seed: int, step: float, fee: float, cash0: float) -> pd.DataFrame:
-    pdf = pdf.sort_values("bar_date")
-    close = pdf["close"].to_numpy()
-    sym = pdf["symbol"].iloc[0]
-    key = int.from_bytes(sym.encode("utf-8")[:8].ljust(8, b"\0"), "little") ^ len(sym)
-    rng = np.random.default_rng([seed, key])
-    results = []
-    for policy in ("probability_matching", "thompson"):
-        finals = []
-        for _ in range(runs):
-            cash, shares, p_up = cash0, 0, 0.5
-            ab = np.ones((2, 2))  # per action (buy, sell): alpha, beta
-            for t in range(len(close) - 1):
-                if policy == "probability_matching":
-                    act = 0 if rng.random() < p_up else 1
-                else:
-                    draws = rng.beta(ab[:, 0], ab[:, 1])
-                    act = int(np.argmax(draws))
-                before = cash + shares * close[t]
-                if act == 0 and shares == 0:
-                    cash, shares = cash - (close[t] + fee), 1
-                elif act == 1 and shares == 1:
-                    cash, shares = cash + (close[t] - fee), 0
-                reward = cash + shares * close[t + 1] - before
-                went_up = close[t + 1] > close[t]
-                p_up = min(max(p_up + (step if went_up else -step), 0.01), 0.99)
-                ab[act, 0 if reward > 0 else 1] += 1
-            finals.append(cash + shares * close[-1])
-        f = np.array(finals)
-        results.append((sym, policy, runs, len(close), float(f.mean()), float(f.std())))
-    return pd.DataFrame(results, columns=["symbol", "policy", "runs", "n_bars", "mean_final_wealth", "std_final_wealth"])
+SELL, HOLD, BUY = 0, 1, 2
+
+
+def trade_at_random(close: np.ndarray, policy: str, runs: int, rng: np.random.Generator, step: float, fee: float, cash0: float) -> np.ndarray:
+    """Final wealth of each run of a policy over the closing prices. All runs take a bar together.
+
+    On each bar but the last, a run sells, holds or buys, with at most one share. Its reward is how much its
+    wealth changes by the next close, fees included. ``probability_matching`` draws the action from its
+    probabilities and moves that of the action by ``step``, up after a gain and down otherwise, within 0.01 to 0.99
+    before they are made to sum to 1. ``thompson`` takes the largest of three Beta draws and counts gains and other rewards.
+    """
+    each = np.arange(runs)
+    cash, shares = np.full(runs, cash0), np.zeros(runs)
+    chances, wins, others = np.full((runs, 3), 1 / 3), np.ones((runs, 3)), np.ones((runs, 3))
+    for price, after in zip(close[:-1], close[1:]):
+        if policy == "thompson":
+            action = rng.beta(wins, others).argmax(1)
+        else:
+            action = (rng.random(runs)[:, None] > chances.cumsum(1)[:, :2]).sum(1)
+        traded = ((action == BUY) & (shares == 0)).astype(float) - ((action == SELL) & (shares == 1))
+        reward = (shares + traded) * (after - price) - np.abs(traded) * fee
+        cash, shares = cash - traded * price - np.abs(traded) * fee, shares + traded
+        gain = reward > 0
+        wins[each, action] += gain
+        others[each, action] += ~gain
+        chances[each, action] += np.where(gain, step, -step)
+        chances = chances.clip(0.01, 0.99)
+        chances /= chances.sum(1, keepdims=True)
+    return cash + shares * close[-1]
 
 
 def backtest(s: DataFrame, runs: int = 50, seed: int = 42, step: float = 0.1, fee: float = FEE, cash0: float = START_CASH) -> DataFrame:
-    """Randomised probability-matching (step 0.1) and Thompson trading policies, ``runs``
-    times over each symbol's history with the ledger accounting; mean and population std of
-    the final wealth. Runs are seeded by the seed and the symbol, so results do not depend on
-    partitioning."""
-    schema = "symbol string, policy string, runs int, n_bars int, mean_final_wealth double, std_final_wealth double"
+    """Mean and population standard deviation of the final wealth of ``runs`` runs of each policy over
+    each symbol's history (see :func:`trade_at_random`). Draws depend on the seed and the symbol only."""
+    def traded(pdf: pd.DataFrame) -> pd.DataFrame:
+        symbol, close = pdf["symbol"].iloc[0], pdf.sort_values("bar_date")["close"].to_numpy()
+        rows = []
+        for policy in ("probability_matching", "thompson"):
+            digest = hashlib.sha256(f"{seed}/{policy}/{symbol}".encode()).digest()
+            wealth = trade_at_random(close, policy, runs, np.random.default_rng(int.from_bytes(digest, "big")), step, fee, cash0)
+            rows.append((symbol, policy, runs, len(close), wealth.mean(), wealth.std()))
+        return pd.DataFrame(rows, columns=["symbol", "policy", "runs", "n_bars", "mean_final_wealth", "std_final_wealth"])
+
     return s.select("symbol", "bar_date", "close").groupBy("symbol").applyInPandas(
-        lambda pdf: _backtest(pdf, runs, seed, step, fee, cash0), schema
-    )
+        traded, "symbol string, policy string, runs int, n_bars int, mean_final_wealth double, std_final_wealth double")
 
 
 def daily_returns_sharpe(s: DataFrame) -> DataFrame:

@@ -3,30 +3,33 @@
 All three read Parquet files as they land in a folder, with an explicit schema, and keep
 their progress in a checkpoint folder, so a stopped job restarts where it left off:
 
-* :func:`start_log_ingest` -- the decision log, deduplicated on ``event_id`` with a watermark
-  on ``received_at`` (repeated deliveries are identical and the log arrives in ``received_at``
-  order, so the dedupe state only spans the watermark delay); written by the exactly-once
-  file sink, partitioned by experiment and event day.
-* :func:`start_arm_values` -- the same deduplicated events folded into per-arm counts, sums and
-  Beta counts. Each micro-batch merges its partial aggregates into the previous state and
-  writes a new state version; a replayed batch whose version completed is skipped.
-* :func:`start_quote_audit` -- quote requests priced as they arrive and appended to an audit
-  log. Requests may arrive long after later ones, so repeats are dropped by the streaming
-  dedupe state (no watermark) rather than by event time; each batch writes its rows to its
-  own ``batch_id`` folder and a replayed batch that already completed is skipped.
+* :func:`start_log_ingest` -- the decision log, each event once, partitioned by event day and experiment.
+* :func:`start_arm_values` -- the same log, and per-arm counts, sums and Beta counts. Each micro-batch adds
+  its own events to the state before it and writes a new state version.
+* :func:`start_quote_audit` -- quote requests priced as they arrive and appended to an audit log,
+  partitioned by the day of receipt.
+
+A repeated delivery may arrive any time later. It is identical, so it belongs to the same day: a batch is compared with
+the rows that the table holds for the batch's own days. No ids are kept in memory, and a batch that is
+replayed after a crash adds only the rows that it hadn't written yet.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caudal.plans import pricing as P
 from caudal.sources.tables import SCHEMAS
 
+#: The log holds the batch that brought an event.
+LOG_SCHEMA = T.StructType([*SCHEMAS["reward_log"].fields, T.StructField("batch_id", T.LongType()), T.StructField("event_day", T.DateType())])
+
 
 def _source(spark: SparkSession, folder: str, table: str, max_files: int | None) -> DataFrame:
     r = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", "*.parquet")
@@ -39,65 +42,95 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def utc_instant(c) -> "F.Column":
-    """A zone-less timestamp read as UTC, as an instant (watermarks need instants)."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
-    return F.timestamp_micros(micros)
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def deduplicated_events(spark: SparkSession, folder: str, delay: str = "3 days", max_files: int | None = None) -> DataFrame:
-    log = _source(spark, folder, "reward_log", max_files).withColumn("__recv", utc_instant(F.col("received_at")))
-    return log.withWatermark("__recv", delay).dropDuplicatesWithinWatermark(["event_id"]).drop("__recv")
+def _same_days(batch: DataFrame, day: str, path: str, schema: T.StructType | str) -> DataFrame:
+    """The rows that the table at ``path`` holds for the days of a batch. Only those days' folders are looked at."""
+    spark = batch.sparkSession
+    days = [r[0] for r in batch.select(day).distinct().collect()]
+    folders = [f"{path}/{day}={'__HIVE_DEFAULT_PARTITION__' if d is None else d}" for d in days]
+    folders = [f for f in folders if _exists(spark, f)]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
-def start_log_ingest(spark: SparkSession, folder: str, out: str, checkpoint: str, delay: str = "3 days",
-                     max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    ev = deduplicated_events(spark, folder, delay, max_files).withColumn("event_day", F.to_date("occurred_at"))
-    # One writer task per (experiment, day) in each batch, so a batch adds one file per
-    # partition folder instead of one per input task.
-    ev = ev.repartition("experiment", "event_day")
-    w = ev.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).partitionBy(
-        "experiment", "event_day"
-    ).outputMode("append")
-    return _trigger(w, available_now).start()
+def append_new(batch: DataFrame, key: str, partitions: list[str], path: str, schema: T.StructType | str,
+               prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Append the rows whose ``key`` the table at ``path`` lacks, one for each key, after ``prepare``.
 
+    Rows with the same key must have the same day, which is the first of ``partitions``."""
+    known = _same_days(batch, partitions[0], path, schema).select(F.col(key).alias("known__"))
+    new = batch.dropDuplicates([key]).join(known, F.col(key).eqNullSafe(F.col("known__")), "left_anti")
+    # One writer task for each folder, so a batch adds one file to it.
+    prepare(new).repartition(*partitions).write.mode("append").partitionBy(*partitions).parquet(path)
 
-def _attempt(root: str, prefix: str, n: int) -> str:
-    return f"{root}/{prefix}{n}/attempt={uuid.uuid4().hex}"
 
+def append_events(batch: DataFrame, batch_id: int, path: str, partitions: tuple[str, ...] = ("event_day",)) -> DataFrame:
+    """Append a batch's new events to the log, and return all that this batch has brought."""
+    days = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).withColumn("event_day", F.to_date("occurred_at"))
+    append_new(days, "event_id", list(partitions), path, LOG_SCHEMA)
+    return _same_days(days, "event_day", path, LOG_SCHEMA).where(F.col("batch_id") == batch_id)
 
-def latest_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete state version under ``root`` (None when there is none yet)."""
-    done = _complete(spark, root, "version=")
-    return spark.read.parquet(done[max(done)]) if done else None
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The decision log, with the columns of its source."""
+    return spark.read.schema(LOG_SCHEMA).parquet(path).select(*SCHEMAS["reward_log"].names)
 
 
-STATE_COLUMNS = ["experiment", "arm", "n_plays", "total_reward", "positives"]
+def start_log_ingest(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None,
+                     available_now: bool = True) -> StreamingQuery:
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        append_events(batch, batch_id, out, ("event_day", "experiment"))
 
+    w = _source(spark, folder, "reward_log", max_files).writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
+    return _trigger(w, available_now).start()
 
-def start_arm_values(spark: SparkSession, folder: str, state_root: str, checkpoint: str, delay: str = "3 days",
-                     max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    ev = deduplicated_events(spark, folder, delay, max_files).where(F.col("reward").isNotNull())
 
+def _attempt(root: str, prefix: str, n: int) -> str:
+    return f"{root}/{prefix}{n}/attempt={uuid.uuid4().hex}"
+
+
+def _complete(spark: SparkSession, folder: str) -> str | None:
+    """The first attempt in a version's folder that was written to its end. Nothing is deleted."""
+    if not _exists(spark, folder):
+        return None
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    attempts = sorted(a.getPath().toString() for a in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path))
+    return next((a for a in attempts if _exists(spark, f"{a}/_SUCCESS")), None)
+
+
+def latest_state(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest complete state version under ``root`` (None when there is none yet)."""
+    if not _exists(spark, root):
+        return None
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    names = [v.getPath().getName() for v in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    for n in sorted((int(name.removeprefix("version=")) for name in names if name.startswith("version=")), reverse=True):
+        if found := _complete(spark, f"{root}/version={n}"):
+            return spark.read.parquet(found)
+    return None
+
+
+def start_arm_values(spark: SparkSession, folder: str, state_root: str, checkpoint: str, max_files: int | None = None,
+                     available_now: bool = True) -> StreamingQuery:
+    """Keep the log in ``state_root/log`` and the state's versions beside it."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        part = batch.groupBy("experiment", "arm").agg(
-            F.count(F.lit(1)).alias("n_plays"), F.sum("reward").alias("total_reward"),
-            F.count_if(F.col("reward") > 0).alias("positives"),
-        )
-        done = _complete(s, state_root, "version=")
-        if batch_id in done:
+        if _complete(s, f"{state_root}/version={batch_id}"):
             return  # a replay of a batch whose state was already written
-        prev_versions = [v for v in done if v < batch_id]
-        if prev_versions:
-            prev = s.read.parquet(done[max(prev_versions)]).select(*STATE_COLUMNS)
-            part = prev.unionByName(part).groupBy("experiment", "arm").agg(
-                F.sum("n_plays").alias("n_plays"), F.sum("total_reward").alias("total_reward"),
-                F.sum("positives").alias("positives"),
-            )
-        part.write.mode("errorifexists").parquet(_attempt(state_root, "version=", batch_id))
-
-    w = ev.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        state = append_events(batch, batch_id, f"{state_root}/log").where("reward IS NOT NULL").select(
+            "experiment", "arm", F.lit(1).cast("long").alias("n_plays"), F.col("reward").alias("total_reward"), (F.col("reward") > 0).cast("long").alias("positives"))
+        if batch_id:
+            before = _complete(s, f"{state_root}/version={batch_id - 1}")
+            if before is None:
+                raise RuntimeError(f"{state_root} lacks the state before batch {batch_id}; it doesn't belong to this checkpoint")
+            state = s.read.parquet(before).unionByName(state)
+        sums = [F.sum(c).alias(c) for c in ("n_plays", "total_reward", "positives")]
+        state.groupBy("experiment", "arm").agg(*sums).write.mode("errorifexists").parquet(_attempt(state_root, "version=", batch_id))
+
+    w = _source(spark, folder, "reward_log", max_files).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
 
 
@@ -111,10 +144,9 @@ def arm_values_view(state: DataFrame) -> DataFrame:
     )
 
 
-AUDIT_COLUMNS = [
-    "request_id", "received_at", "status", "reason", "field", "pago_mes1", "total_contrato", "rate_alert",
-    "total_alert", "logged_at",
-]
+AUDIT_SCHEMA = (
+    "request_id bigint, received_at timestamp_ntz, status string, reason string, field string, pago_mes1 double, "
+    "total_contrato double, rate_alert boolean, total_alert boolean, logged_at timestamp, received_day date")
 
 
 def price_for_audit(requests: DataFrame, factors: DataFrame, rate_limit_pct: float = 5.0) -> DataFrame:
@@ -135,49 +167,16 @@ def price_for_audit(requests: DataFrame, factors: DataFrame, rate_limit_pct: flo
 
 def start_quote_audit(spark: SparkSession, folder: str, factors_path: str, log_root: str, checkpoint: str,
                       max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    # Streaming dedupe keeps the request ids seen so far in the checkpointed state store,
-    # partitioned by id across tasks (a RocksDB state store keeps it on disk). No watermark:
-    # requests may arrive years after later ones.
-    requests = _source(spark, folder, "quote_requests", max_files).dropDuplicates(["request_id"])
     factors = spark.read.schema(SCHEMAS["pricing_factors"]).parquet(factors_path)
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        if batch_id in _complete(s, log_root, "batch_id="):
-            return  # a replay of a batch that was already logged
-        out = price_for_audit(batch, factors)
-        out.write.mode("errorifexists").parquet(_attempt(log_root, "batch_id=", batch_id))
+        append_new(batch.withColumn("received_day", F.to_date("received_at")), "request_id", ["received_day"], log_root, AUDIT_SCHEMA,
+                   lambda new: price_for_audit(new, factors).withColumn("received_day", F.to_date("received_at")))
 
-    w = requests.writeStream.foreachBatch(log_batch).option("checkpointLocation", checkpoint)
+    w = _source(spark, folder, "quote_requests", max_files).writeStream.foreachBatch(log_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
 
 
-def _complete(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
-    """For each ``prefix<n>`` folder under ``root``, the path of its first completed attempt.
-
-    Each micro-batch writes into a fresh ``attempt=`` folder and is complete once Spark has
-    written ``_SUCCESS``; an attempt cut short by a crash is never read, and nothing is
-    deleted."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    out: dict[int, str] = {}
-    if not fs.exists(path):
-        return out
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if not name.startswith(prefix):
-            continue
-        attempts = sorted(
-            a.getPath().toString() for a in fs.listStatus(st.getPath())
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS"))
-        )
-        if attempts:
-            out[int(name[len(prefix):])] = attempts[0]
-    return out
-
-
 def read_audit_log(spark: SparkSession, log_root: str) -> DataFrame:
-    """The audit log: the completed attempt of every logged batch."""
-    done = _complete(spark, log_root, "batch_id=")
-    return spark.read.parquet(*[done[b] for b in sorted(done)]).select(*AUDIT_COLUMNS)
+    """The outcome of every request, once."""
+    return spark.read.schema(AUDIT_SCHEMA).parquet(log_root).drop("received_day")

@@ -49,14 +49,20 @@ def test_global_quantile_of_empty_column_is_one_null_row(spark):
     assert len(rows) == 1 and rows[0].q0 is None
 
 
-def test_range_path_equals_window_path(spark, sf):
+def test_running_aggregates_are_independent_of_partitioning(spark, sf):
     ev = _events(spark, sf)
     aggs = {"rn": ("sum", F.lit(1)), "cum": ("sum", F.col("reward")), "before": ("sum_before", F.col("reward")),
-            "mx": ("max", F.col("reward")), "top": ("group_max", F.col("arm"))}
-    small = {r.event_id: (r.rn, r.cum, r.before, r.mx, r.top) for r in running_aggregates(ev, ["experiment"], ["occurred_at", "event_id"], aggs).collect()}
-    ranged = {r.event_id: (r.rn, r.cum, r.before, r.mx, r.top)
+            "mx": ("max", F.col("reward")), "top": ("group_max", F.col("arm")), "all": ("group_sum", F.lit(1))}
+    small = {r.event_id: (r.rn, r.cum, r.before, r.mx, r.top, r.all) for r in running_aggregates(ev, ["experiment"], ["occurred_at", "event_id"], aggs, num_partitions=1).collect()}
+    ranged = {r.event_id: (r.rn, r.cum, r.before, r.mx, r.top, r.all)
               for r in running_aggregates(ev, ["experiment"], ["occurred_at", "event_id"], aggs, num_partitions=13).collect()}
     assert small.keys() == ranged.keys()
     for k, a in small.items():
         b = ranged[k]
-        assert a[0] == b[0] and abs(a[1] - b[1]) < 1e-9 and abs(a[2] - b[2]) < 1e-9 and a[3] == b[3] and a[4] == b[4]
+        assert a[0] == b[0] and abs(a[1] - b[1]) < 1e-9 and abs(a[2] - b[2]) < 1e-9 and a[3] == b[3] and a[4:] == b[4:]
+
+
+def test_quantiles_of_a_value_that_most_rows_share(spark):
+    rows = spark.createDataFrame([(x,) for x in [3.0] * 500 + [1.0, 2.0, 9.0, None]], "x double")
+    got = exact_quantiles(rows, "x", [0.0, 0.001, 0.5, 1.0]).first()
+    assert (got.n, got.q0, got.q2, got.q3) == (503, 1.0, 3.0, 9.0) and abs(got.q1 - 1.502) < 1e-9

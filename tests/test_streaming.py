@@ -24,6 +24,9 @@ def test_arm_values_stream_equals_batch_across_restarts(spark, sf):
         for f in files[i:i + 2]:
             shutil.copy(f, src)
         J.start_arm_values(spark, src, root + "/state", root + "/ckpt").awaitTermination()
+    # The first events are delivered again after all others, when the job has been restarted.
+    shutil.copy(files[0], src + "/again.parquet")
+    J.start_arm_values(spark, src, root + "/state", root + "/ckpt").awaitTermination()
     # A rerun with nothing new leaves the state as it is.
     J.start_arm_values(spark, src, root + "/state", root + "/ckpt").awaitTermination()
     got = {(r.experiment, r.arm): r for r in J.arm_values_view(J.latest_state(spark, root + "/state")).collect()}
@@ -37,16 +40,28 @@ def test_arm_values_stream_equals_batch_across_restarts(spark, sf):
 
 def test_quote_audit_log_equals_batch(spark, sf):
     req = spark.read.parquet(f"{sf}/quote_requests.parquet")
-    files, root = _staged(req, [F.col("request_id")], 5)
+    files, root = _staged(req, [F.col("received_at"), F.col("request_id")], 5)
     src = root + "/src"
     os.makedirs(src)
     for i in range(0, len(files), 2):
         for f in files[i:i + 2]:
             shutil.copy(f, src)
         J.start_quote_audit(spark, src, f"{sf}/pricing_factors.parquet", root + "/log", root + "/ckpt", max_files=1).awaitTermination()
+    shutil.copy(files[0], src + "/again.parquet")
+    J.start_quote_audit(spark, src, f"{sf}/pricing_factors.parquet", root + "/log", root + "/ckpt").awaitTermination()
     log = J.read_audit_log(spark, root + "/log").collect()
     batch = {r.request_id: r for r in J.price_for_audit(P.load_requests(spark, sf), P.load_factors(spark, sf)).collect()}
     assert len(log) == len(batch) == len({r.request_id for r in log})
     for r in log:
         b = batch[r.request_id]
-        assert (r.status, r.reason, r.field, r.rate_alert, r.total_alert) == (b.status, b.reason, b.field, b.rate_alert, b.total_alert)
+        assert r.asDict() | {"logged_at": None} == b.asDict() | {"logged_at": None}
+
+
+def test_replayed_batch_adds_only_missing_events(spark, data_root, tmp_path):
+    log, path = spark.read.parquet(f"{data_root}/sf0.001/reward_log.parquet"), str(tmp_path / "log")
+    # A crash left only some of the rows of batch 0 behind.
+    J.append_events(log.where("event_id % 3 = 0"), 0, path)
+    brought = J.append_events(log, 0, path)
+    assert brought.count() == J.read_log(spark, path).count() == log.select("event_id").distinct().count()
+    assert J.append_events(log, 1, path).count() == 0
+    assert J.read_log(spark, path).exceptAll(log.distinct()).count() == 0
