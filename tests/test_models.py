@@ -1,4 +1,5 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from helpers import assert_matches_sql
 
@@ -166,3 +167,37 @@ def test_flat_windows_do_not_rise(spark):
     got = [r.y for r in df.select(slope_sign_label(df.w).alias("y")).collect()]
     assert got[:500] == [0] * 500
     assert got[500:] == [int(sum((i - (len(w) - 1) / 2) * v for i, v in enumerate(w)) > 0) for w in other]
+
+
+def test_training_does_not_depend_on_partitions(spark):
+    rows = spark.range(600).select(F.array((F.col("id") % 7).cast("double"), (F.col("id") % 11).cast("double")).alias("x"),
+                                   (F.col("id") % 7 > 3).cast("int").alias("y"), "id")
+    one, many = (N.train(rows.repartition(n), N.MLP(2, 4, 2), rounds=2, local_passes=3, shard_rows=150) for n in (1, 9))
+    assert len(one.losses) == 6 and one.losses[-1] < one.losses[0]
+    assert all(np.allclose(one.params[k], many.params[k], atol=1e-9) for k in one.params)
+
+
+class _Draws:
+    """Gives out actions in place of random numbers, the same to each run."""
+
+    def __init__(self, actions):
+        self.actions = iter(actions)
+
+    def random(self, runs):
+        return np.full(runs, {M.SELL: 0.0, M.HOLD: 0.5, M.BUY: 1.0}[next(self.actions)])
+
+
+def test_backtest_of_given_actions():
+    close = np.array([10.0, 12.0, 11.0, 15.0, 14.0])
+    # Buys at 10, holds, sells at 11 and can't sell again: 100 - 10 + 11 less two fees.
+    wealth = M.trade_at_random(close, "probability_matching", 3, _Draws([M.BUY, M.HOLD, M.SELL, M.SELL]), 0.1, 0.5, 100.0)
+    assert wealth.tolist() == [100.0] * 3
+    # A second purchase changes nothing; the share counts at the last close.
+    wealth = M.trade_at_random(close, "probability_matching", 2, _Draws([M.HOLD, M.BUY, M.BUY, M.HOLD]), 0.1, 0.5, 100.0)
+    assert wealth.tolist() == [101.5] * 2
+
+
+def test_backtest_is_independent_of_partitions(spark):
+    bars = spark.range(40).selectExpr("concat('SYMBOL-', id % 2) AS symbol", "date_add(DATE'2024-01-01', CAST(id AS int)) AS bar_date", "100 + 5 * sin(id) AS close")
+    a, b = (sorted(map(tuple, M.backtest(bars.repartition(n), runs=20).collect())) for n in (1, 7))
+    assert a == b and len(a) == 4 and all(r[3] == 20 and r[5] > 0 for r in a)
