@@ -1,7 +1,8 @@
 """Find personal data by weak supervision.
 
 Four kinds follow fixed patterns: e-mail addresses, IP addresses, payment cards and phone numbers. Keys and
-passwords have no such pattern. For those, several labelers that are each often wrong vote on every candidate word:
+passwords have no such pattern. Candidates for those are long words with digits and letters, and every value that is
+assigned to the name of a credential, whatever it looks like. Several labelers that are each often wrong vote on them:
 patterns of known keys, a gazetteer of names for credentials, the word's context and its mixture of characters.
 Expectation maximisation over all votes in the corpus finds how far each labeler can be trusted. Its posteriors then
 train a span classifier, which decides on features of the candidates too.
@@ -35,11 +36,23 @@ NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
 #: Words that name a credential, in lower case.
 CREDENTIAL_NAMES = ("api_key", "apikey", "auth", "credential", "key", "passphrase", "passwd", "password", "pwd", "secret", "token")
 #: Beginnings of keys as their issuers write them.
-KEY_SHAPES = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|sk-[A-Za-z0-9]{20,}|[0-9a-f]{32,}")
+KEY_SHAPES = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|sk-[A-Za-z0-9]{20,}")
+# The name before an assignment. Some names have other meanings too, and many words end with "key" or "auth".
+NAMED = re.compile(r"""(?:(?P<clear>(?i:credential|passphrase|passwd|password|pwd|secret|api[_ -]?key))|(?i:token|(?<![^\W\d_])(?:key|auth))|(?<=[a-z])(?:Key|Auth))[sS]?[0-9]*["'`\\\])*]*\s*\Z""")
+# A value on a later line than its name must not be the next assignment.
+SIGN = re.compile(r"""[=:]++>?(?:\*\*(?=\s))?(?:[^\S\n]*+(?=\S)|\s*+(?!["']?[\w.-]++["']?[^\S\n]*+[=:]))""")
+# A value in quotes may hold spaces. Others end there or at the next parameter of a URL, without marks that close a clause.
+QUOTED = re.compile(r"""(["'`])(?P<value>(?:\\.|(?!\1)[^\\\n])++)\1""")
+UNQUOTED = re.compile(r"""[\\"'`]*+(?P<value>(?:(?!&[\w.-]{1,64}=)\S)*+)""")
+CLOSING = "\\\"'`.,;:)]}>"
+# Plain words or a short number.
+PROSE = re.compile(r"\W*+(?:[^\W\d_][^\W\d_A-Z]*+(?:[ ,'’-]{1,2}[^\W\d_][^\W\d_A-Z]*+)*+|[A-Z]++|[0-9]{1,3})?\W*+")
 # Runs that hold a digit and a letter, 12 characters or more.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+")
+LONG_WORD = re.compile(r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+")
 ASSIGNMENT = re.compile(r"""[=:]\s?["']?\Z""")
 LABELERS = ("shape", "gazetteer", "context", "characters")
+#: How often each labeler may vote for other words at most. Hardly anything but a key looks like an issuer's keys.
+MOST_ALARMS = (1e-4, 1, 1, 1)
 
 
 def luhn(digits: str) -> bool:
@@ -74,16 +87,47 @@ def base_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     return out
 
 
+def assigned_values(text: str) -> list[tuple[int, int, bool]]:
+    """Start and end of every value that a credential's name is set to, and whether it is more than a remark like "Key: yes".
+
+    It looks around each ``=`` and ``:`` only.
+    """
+    found, sign = [], SIGN.search(text)
+    while sign:
+        free = sign.end()
+        name = NAMED.search(text, max(0, sign.start() - 64), sign.start())
+        if name:
+            value = QUOTED.match(text, free) or UNQUOTED.match(text, free)
+            word, start, free = value["value"], value.start("value"), value.end()
+            if value.re is UNQUOTED:
+                word = word.rstrip(CLOSING)
+            if word:
+                found.append((start, start + len(word), name["clear"] is not None or "=" in sign[0] or PROSE.fullmatch(word) is None))
+        sign = SIGN.search(text, free)
+    return found
+
+
 def candidates(text: str) -> Iterator[tuple[int, int, int, tuple[float, ...]]]:
-    """Start, end, votes (a bit for each labeler) and features of every word that may be a key or password."""
-    for m in CANDIDATE.finditer(text):
-        word, before = m[0], text[max(0, m.start() - 24):m.start()]
+    """Start, end, votes (a bit for each labeler) and features of everything that may be a key or password."""
+    def judge(start: int, end: int, assigned: bool | None = None) -> tuple[int, int, int, tuple[float, ...]]:
+        word, before = text[start:end], text[max(0, start - 24):start]
         counts = Counter(word)
         entropy = -sum(n / len(word) * math.log2(n / len(word)) for n in counts.values())
         changes = sum(a.isdigit() != b.isdigit() for a, b in zip(word, word[1:])) / len(word)
-        votes = (KEY_SHAPES.fullmatch(word) is not None, any(n in re.findall(r"[a-z_]+", before.lower()) for n in CREDENTIAL_NAMES),
-                 ASSIGNMENT.search(before) is not None, entropy >= 3 and changes >= 0.2)
-        yield m.start(), m.end(), sum(v << i for i, v in enumerate(votes)), (1.0, min(len(word), 64) / 32, entropy / 4, changes * 2, float("/" in word or "-" in word))
+        mixed = entropy >= 3 and changes >= 0.2
+        if assigned is None:
+            votes = (KEY_SHAPES.fullmatch(word) is not None, any(n in re.findall(r"[a-z_]+", before.lower()) for n in CREDENTIAL_NAMES), ASSIGNMENT.search(before) is not None, mixed)
+        else:
+            # A short value can't have much entropy.
+            votes = (KEY_SHAPES.search(word) is not None, assigned, assigned, mixed or PROSE.fullmatch(word) is None)
+        return start, end, sum(v << i for i, v in enumerate(votes)), (1.0, min(len(word), 64) / 32, entropy / 4, changes * 2, float("/" in word or "-" in word))
+
+    free = 0
+    for start, end, assigned in assigned_values(text):
+        yield from (judge(*m.span()) for m in LONG_WORD.finditer(text, free, start))
+        yield judge(start, end, assigned)
+        free = end
+    yield from (judge(*m.span()) for m in LONG_WORD.finditer(text, free))
 
 
 def fit_reliabilities(counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -98,7 +142,7 @@ def fit_reliabilities(counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     for _ in range(rounds):
         yes, no = counts * posterior, counts * (1 - posterior)
         prior = (yes.sum() + 1) / (counts.sum() + 2)
-        hit, alarm = (yes @ votes + 1.5) / (yes.sum() + 2), (no @ votes + 0.5) / (no.sum() + 2)
+        hit, alarm = (yes @ votes + 1.5) / (yes.sum() + 2), np.minimum((no @ votes + 0.5) / (no.sum() + 2), MOST_ALARMS)
         odds = np.log(prior / (1 - prior)) + votes @ np.log(hit / alarm) + (1 - votes) @ np.log(np.clip(1 - hit, 1e-6, 1) / np.clip(1 - alarm, 1e-6, 1))
         posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
@@ -114,8 +158,10 @@ def fit_span_classifier(docs: DataFrame, text: str = "text") -> np.ndarray:
 
     All candidates of the corpus count. Each task returns sums for each pattern of votes, so what reaches the
     driver has a fixed size. Every pattern counts as seen once more than it was, so that a corpus in which all labelers
-    agree still yields a classifier for words that none votes for. The classifier is a linear fit of the posteriors'
-    odds to votes and mean features, where a pattern weighs as the logarithm of its count.
+    agree still yields a classifier for words that none votes for. As many ordinary words as there are candidates stand
+    for what is no credential, or else, where all candidates are credentials, one sort of them would take that place.
+    The classifier is a linear fit of the posteriors' odds to votes and mean features, where a pattern weighs as the
+    logarithm of its count.
     """
     patterns, width = 1 << len(LABELERS), 5
 
@@ -135,12 +181,13 @@ def fit_span_classifier(docs: DataFrame, text: str = "text") -> np.ndarray:
     usual = total.sum(0) / max(total[:, 0].sum(), 1)
     usual[0] = 1
     total += usual
+    total[0] += total[:, 0].sum() * usual
     counts = total[:, 0]
     posterior = np.clip(fit_reliabilities(counts), 1e-3, 1 - 1e-3)
     votes = (np.arange(patterns)[:, None] >> np.arange(len(LABELERS))) & 1
     x = np.hstack([votes, total / counts[:, None]])
     w = 1 + np.log(counts)
-    return np.linalg.solve(x.T @ (x * w[:, None]) + np.eye(x.shape[1]) / 10, x.T @ (w * np.log(posterior / (1 - posterior))))
+    return np.linalg.solve(x.T @ (x * w[:, None]) + np.diag([0.1] * (len(LABELERS) + 1) + [10] * (width - 1)), x.T @ (w * np.log(posterior / (1 - posterior))))
 
 
 def written(spans: list[tuple[str, int, int]]) -> str:
@@ -151,7 +198,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """For every row: ``doc_id``, a count for each fixed kind, ``base_sha256`` and ``spans``.
 
     ``spans`` lists ``kind:start:end`` in code points, end exclusive, by kind and start: the fixed kinds, then
-    ``secret``, which the classifier finds among words that touch no other span. ``base_sha256`` is the digest of the list without secrets.
+    ``secret``, which the classifier finds among candidates that lie in no other span. ``base_sha256`` is the digest of the list without secrets.
     Null and empty texts have none, and repeated rows come back repeatedly.
     """
     weights = fit_span_classifier(docs, text)
@@ -164,7 +211,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                 by_kind = base_spans(t)
                 base = [(k, a, b) for k in KINDS for a, b in by_kind[k]]
                 more = [("secret", a, b) for a, b, votes, features in candidates(t)
-                        if weights @ np.concatenate([(votes >> bits) & 1, features]) > 0 and not any(a < y and x < b for _, x, y in base)]
+                        if weights @ np.concatenate([(votes >> bits) & 1, features]) > 0 and not any(x <= a and b <= y for _, x, y in base)]
                 rows.append((*(len(by_kind[k]) for k in KINDS), hashlib.sha256(written(base).encode()).hexdigest(), written(base + more)))
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:4]), *(pa.array(c, pa.string()) for c in columns[4:])],
