@@ -5,7 +5,8 @@ length. The CGK embedding turns such edits into few different positions: a rando
 words and steps on or stays, as a hash of the word and the time decides, so that two walks over similar texts soon
 fall into step again. Windows of a document and items whose walks agree in a few sampled positions are candidates.
 Sampling is repeated with new walks until edited copies of the items themselves are found as often as asked.
-An exact edit distance decides on candidates.
+An exact edit distance decides on candidates. Walks over long texts fall into step too seldom. For items that sampling
+doesn't find often enough, every place that holds enough of an item's word triples is a candidate, so no copy is missed.
 
 Almost all of a corpus has nothing in common with the items. By the q-gram lemma, a copy keeps a certain number of the item's
 word triples, and windows with fewer are passed over without loss.
@@ -32,6 +33,8 @@ EDITS = 0.2
 RECALL = 0.95
 #: Positions that a sample compares.
 SAMPLED = 4
+#: Samples that are tried before items are searched for without sampling.
+MOST_REPEATS = 60
 #: Items that are searched for at a time; more take more passes over the documents.
 ITEMS_PER_PASS = 20_000
 #: Makes a space of everything in ASCII but letters and digits.
@@ -95,6 +98,34 @@ def edit_distance(item: list[int], words: list[int], most: int) -> tuple[int, in
     return best, row.index(best)
 
 
+def distances(item: list[int], words: list[int], anywhere: bool) -> Iterator[int]:
+    """For each word, the fewest edits that turn the item into a part of ``words`` that ends there.
+
+    The part begins anywhere or with the first word. The bits of a number stand for the item's words (Myers' algorithm).
+    """
+    masks: dict[int, int] = {}
+    for i, w in enumerate(item):
+        masks[w] = masks.get(w, 0) | 1 << i
+    every, last = (1 << len(item)) - 1, len(item) - 1
+    up, down, edits = every, 0, len(item)
+    for w in words:
+        same = masks.get(w, 0)
+        level = ((same & up) + up ^ up) | same
+        right, left = (down | ~(level | up)) & every, up & level
+        edits += (right >> last) - (left >> last)
+        right, left = right << 1 | (not anywhere), left << 1
+        up, down = (left | ~(same | down | right)) & every, right & (same | down) & every
+        yield edits
+
+
+def closest_part(item: list[int], words: list[int]) -> tuple[int, int, int]:
+    """Fewest edits that turn the item into a part of ``words``, the part's start and its length."""
+    edits, end = min((e, n) for n, e in enumerate(distances(item, words, True), 1))
+    back = distances(item[::-1], words[max(0, end - len(item) - edits):end][::-1], False)
+    length = next((n for n, e in enumerate(back, 1) if e == edits), 0)
+    return edits, end - length, length
+
+
 class BenchmarkIndex:
     """Items with their walks, ready to be searched for in documents."""
 
@@ -106,7 +137,7 @@ class BenchmarkIndex:
         self.items = [[self.vocabulary[w] for w in own] for _, own in said]
         self.distinct = [set(i) for i in self.items]
         self.triples = np.unique(np.concatenate([self._triples(np.array(i, dtype=np.int64)) for i in self.items] or [np.zeros(0, np.int64)]))
-        self.sizes, self.repeats = [], []
+        self.sizes, self.repeats, self.holders = [], [], []
         first = 0
         while first < len(self.items):
             least = len(self.items[first])
@@ -118,6 +149,7 @@ class BenchmarkIndex:
             longest = len(self.items[last - 1])
             self.sizes.append(Sizes(own, longest + edits_allowed(longest, edits), kept, max(int(least * 1.6), SAMPLED)))
             self.repeats.append(self._repeats(self.sizes[-1], recall))
+            self.holders.append(None if self.repeats[-1] else self._holders(own))
             first = last
 
     def _triples(self, codes: np.ndarray) -> np.ndarray:
@@ -128,7 +160,7 @@ class BenchmarkIndex:
         return np.where((a > 0) & (b > 0) & (c > 0), (a * v + b) * v + c, -1)
 
     def _repeats(self, size: Sizes, recall: float) -> list[Repeat]:
-        """Samples, until edited copies of the items are found often enough."""
+        """Samples, until edited copies of the items are found often enough; none if they never are."""
         rng = np.random.default_rng(len(self.items[size.items[0]]))
         copies, origin, starts = [], [], []
         for i in rng.choice(size.items, 400):
@@ -143,7 +175,9 @@ class BenchmarkIndex:
         flat = np.array([w for i in size.items for w in [*self.items[i], *[0] * (size.steps + 1)]], dtype=np.uint64)
         at = np.cumsum([0, *(len(self.items[i]) + size.steps + 1 for i in size.items[:-1])])
         found, out = np.zeros(len(copies), dtype=bool), []
-        while found.mean() < recall and len(out) < 400:
+        while found.mean() < recall:
+            if len(out) == MOST_REPEATS:
+                return []
             steps = np.sort(rng.choice(size.steps, min(SAMPLED, size.steps), replace=False))
             keys = walk(flat, at, len(out), steps)
             order = np.argsort(keys, kind="stable")
@@ -151,6 +185,36 @@ class BenchmarkIndex:
             found |= walk(codes, np.array(starts), out[-1].seed, steps) == keys[np.array(origin) - size.items[0]]
         return out
 
+    def _holders(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All triples of the items in order, and the item that has each."""
+        own = [np.unique(self._triples(np.array(self.items[i], dtype=np.int64))) for i in items]
+        triples, holders = np.concatenate(own), np.repeat(items, list(map(len, own)))
+        order = np.argsort(triples, kind="stable")
+        return triples[order], holders[order]
+
+    def _copies(self, text: np.ndarray, triples: np.ndarray, size: Sizes, holders: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, tuple[int, int, int]]]:
+        """Items of one size that the text holds a copy of, with edits, first word and number of words. None is missed."""
+        low, high = np.searchsorted(holders[0], triples, "left"), np.searchsorted(holders[0], triples, "right")
+        many = high - low
+        at = np.repeat(np.arange(len(triples)), many)
+        item = holders[1][np.arange(len(at)) - np.repeat(np.cumsum(many) - many, many) + np.repeat(low, many)]
+        order = np.argsort(item, kind="stable")
+        at, item = at[order], item[order]
+        ends = np.searchsorted(item, size.items, "right")
+        for i, first, end in zip(size.items.tolist(), np.searchsorted(item, size.items, "left").tolist(), ends.tolist()):
+            words = self.items[i]
+            most = edits_allowed(len(words), self.share)
+            kept, own, start, stop = len(words) - 2 - 3 * most, at[first:end], 0, len(text)
+            if kept > 0:
+                # A copy has so many of the item's triples within its length.
+                dense = np.flatnonzero(own[kept - 1:] - own[:len(own) - kept + 1] <= len(words) + most - 3) if len(own) >= kept else own[:0]
+                if not len(dense):
+                    continue
+                start, stop = max(0, int(own[dense[0]]) - len(words) - most), int(own[dense[-1]]) + 2 * (len(words) + most)
+            edits, begin, length = closest_part(words, text[start:stop].tolist())
+            if edits <= most:
+                yield i, (edits, start + begin, length)
+
     def search(self, texts: Iterable[str | None]) -> Iterator[list[tuple[int, int, int, int]]]:
         """For each text: item id, edits, first word and number of words of one copy of every item that it holds."""
         some, size = [], 0
@@ -179,12 +243,16 @@ class BenchmarkIndex:
         shared = np.cumsum(shared, dtype=np.int32)
         words = codes.astype(np.uint64)
         found: list[dict[int, tuple[int, int, int]]] = [{} for _ in texts]
-        for size, repeats in zip(self.sizes, self.repeats):
+        for size, repeats, holders in zip(self.sizes, self.repeats, self.holders):
             reach = max(size.window - 2, 0)
             starts = np.flatnonzero(shared[reach:] - shared[:len(shared) - reach] >= size.triples)
             text = np.searchsorted(offsets, starts, "right") - 1
             inside = starts - offsets[text] < lengths[text]
             starts, text = starts[inside], text[inside]
+            if holders:
+                for n in np.unique(text).tolist():
+                    found[n].update(self._copies(texts[n], triples[offsets[n]:offsets[n] + max(lengths[n] - 2, 0)], size, holders))
+                continue
             votes: Counter = Counter()
             for r in repeats if len(starts) else ():
                 keys = walk(words, starts, r.seed, r.at)
