@@ -295,12 +295,16 @@ def link_documents(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each component, that with the smallest id, with the columns of ``docs``.
+    """One row of each component, that with the smallest id, with the columns of ``docs``.
 
-    Of rows with the same id, those whose text leads to that id stay. Rows without an id all stay.
+    Rows without an id count too and come after all others. Of rows with the same id and different texts, each belongs to
+    the component of its own text, and of rows with the same id and text one stays.
     """
-    kept = link_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id IS NULL"))
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    links = link_documents(docs.select(name.alias("doc_id"), "text"))
+    kept = materialize(links.where("doc_id = component_id").groupBy(F.col("doc_id").alias("row__")).agg((F.count(F.lit(1)) > 1).alias("again__")), "kept-rows")
+    rows = docs.withColumn("row__", name).join(kept, "row__")
+    return rows.where("NOT again__").unionByName(rows.where("again__").dropDuplicates(["row__"])).select(docs.columns)
 
 
 def link_documents_query(spark: SparkSession, data_dir: str) -> DataFrame:
