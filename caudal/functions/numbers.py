@@ -60,3 +60,8 @@ def format_local(c: Column, digits: int, prefix: str = "") -> Column:
 def truncate_to_int(c: Column) -> Column:
     """Truncate toward zero into an int; values outside the int range give null."""
     return F.when(F.abs(c) < 2147483648.0, c.cast("long").cast("int"))
+
+
+def clip(x: Column, low: Column, high: Column) -> Column:
+    """``x`` brought within ``low`` and ``high``; null stays null. ``low`` wins if the two cross."""
+    return F.when(x.isNotNull(), F.greatest(F.least(x, high), low))

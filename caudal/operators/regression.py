@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -192,10 +192,11 @@ def fit_diagnostics(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str],
     j = coef.select(*by, "n", "cond", F.col("b0").isNotNull().alias("__ok")).join(stats, list(by), "left").join(cm, list(by), "left")
     n = F.col("n").cast("double")
     ok = F.col("__ok")
-    r2 = 1 - F.col("rss") / F.col("tss")
+    # Constant returns leave no variation to explain, and ratios over zero are null.
+    r2 = 1 - F.try_divide(F.col("rss"), F.col("tss"))
     llf = -n / 2 * (F.log(F.lit(2 * np.pi)) + F.log(F.col("rss") / n) + 1)
-    skew = F.col("m3") / F.pow(F.col("m2"), 1.5)
-    kurt = F.col("m4") / F.pow(F.col("m2"), 2)
+    skew = F.try_divide(F.col("m3"), F.pow(F.col("m2"), 1.5))
+    kurt = F.try_divide(F.col("m4"), F.pow(F.col("m2"), 2))
 
     def g(e):
         return F.when(ok, e)
@@ -205,13 +206,56 @@ def fit_diagnostics(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str],
         F.col("n").cast("long").alias("n"),
         g(r2).alias("r2"),
         g(1 - (1 - r2) * (n - 1) / (n - k)).alias("adj_r2"),
-        g((r2 / (k - 1)) / ((1 - r2) / (n - k))).alias("f_stat"),
+        g(F.try_divide(r2 / (k - 1), (1 - r2) / (n - k))).alias("f_stat"),
         g(llf).alias("llf"),
         g(2 * k - 2 * llf).alias("aic"),
         g(k * F.log(n) - 2 * llf).alias("bic"),
-        g(F.col("dw_num") / F.col("rss")).alias("durbin_watson"),
+        g(F.try_divide(F.col("dw_num"), F.col("rss"))).alias("durbin_watson"),
         g(skew).alias("skew"),
         g(kurt).alias("kurtosis"),
         g(n / 6 * (skew * skew + (kurt - 3) * (kurt - 3) / 4)).alias("jarque_bera"),
         g(F.col("cond")).alias("cond_number"),
     )
+
+
+#: Residuals whose mean square is this small beside that of ``y`` are rounding: the model fits exactly.
+EXACT_FIT = 1e-24
+
+
+def _skew_score(g: Column, n: Column) -> Column:
+    """Normal score of a sample's skewness (D'Agostino 1970)."""
+    beta = 3 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = F.sqrt(2 * (beta - 1)) - 1
+    y = g * F.sqrt((n + 1) * (n + 3) / (6 * (n - 2)))
+    return F.asinh(y / F.sqrt(2 / (w2 - 1))) / F.sqrt(F.log(w2) / 2)
+
+
+def _kurtosis_score(b: Column, n: Column) -> Column:
+    """Normal score of a sample's kurtosis (Anscombe and Glynn 1983)."""
+    x = (b - 3 * (n - 1) / (n + 1)) / F.sqrt(24 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5)))
+    root = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6 + 8 / root * (2 / root + F.sqrt(1 + 4 / (root * root)))
+    return (1 - 2 / (9 * a) - F.cbrt(F.try_divide(1 - 2 / a, 1 + x * F.sqrt(2 / (a - 4))))) / F.sqrt(2 / (9 * a))
+
+
+def omnibus_test(skew: Column, kurtosis: Column, n: Column) -> Column:
+    """D'Agostino and Pearson's K2: how far skewness and kurtosis lie from those of a normal law. Needs ``n >= 8``."""
+    return F.pow(_skew_score(skew, n), 2) + F.pow(_kurtosis_score(kurtosis, n), 2)
+
+
+def residual_normality(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``n``, ``skew``, ``kurtosis``, ``omnibus`` and ``p_value`` of each group's residuals.
+
+    All but ``n`` are null for fewer than 8 rows, a singular design or an exact fit.
+    """
+    coef = solve(moments(df, y, xs, by), xs, by, min_extra=1)
+    # With an intercept, residuals have mean zero, so their raw moments are the central ones.
+    e = F.col(y) - F.col("pred")
+    powers = predict(df, coef, xs, by).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col(y) * F.col(y)).alias("__yy"), *[F.avg(F.pow(e, F.lit(p))).alias(f"__m{p}") for p in (2, 3, 4)])
+    usable = (F.col("n") >= 8) & (F.col("__m2") > EXACT_FIT * F.col("__yy"))
+    shape = powers.select(*by, "n", F.when(usable, F.try_divide(F.col("__m3"), F.pow("__m2", F.lit(1.5)))).alias("skew"),
+                          F.when(usable, F.try_divide(F.col("__m4"), F.pow("__m2", F.lit(2)))).alias("kurtosis"))
+    n = F.when(F.col("n") >= 8, F.col("n").cast("double"))
+    tested = shape.withColumn("omnibus", omnibus_test(F.col("skew"), F.col("kurtosis"), n))
+    return tested.withColumn("p_value", F.exp(-F.col("omnibus") / 2))

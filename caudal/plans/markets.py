@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.operators.stats import sharpe_table
+from caudal.session import run_dir
 from caudal.sources.tables import read_table
 
 FEE = 0.05
@@ -199,7 +200,8 @@ def backtest(s: DataFrame, runs: int = 50, seed: int = 42, step: float = 0.1, fe
 
 
 def daily_returns_sharpe(s: DataFrame) -> DataFrame:
-    r = s.where(F.col("prev_close").isNotNull()).withColumn("r", F.col("close") / F.col("prev_close") - 1)
+    """Per symbol over its daily returns. A close of 0 has no return after it."""
+    r = s.where(F.col("prev_close").isNotNull()).withColumn("r", F.try_divide(F.col("close"), F.col("prev_close")) - 1).where("r IS NOT NULL")
     return sharpe_table(r, "r", ["symbol"], names=("n", "mean_r", "std_pop", "sharpe"))
 
 
@@ -231,7 +233,8 @@ def trend_classifier(s: DataFrame, test_from: str = "2024-07-01", passes: int =
 
 
 def trend_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trend_classifier(bars_series(spark, data_dir))[0]
+    """Train, write scores, loss and test accuracy; return the scored windows."""
+    return spark.read.parquet(run_trend_job(spark, data_dir, run_dir(spark, "trend"))["scored"])
 
 
 def run_trend_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
@@ -252,7 +255,8 @@ def bars_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_bars(load_bars(spark, data_dir)).select("symbol", "bar_date", "close", "volume", "ingested_at")
+    """Merge all raw bars into a new table of current bars."""
+    return merge_bars(None, load_bars(spark, data_dir), run_dir(spark, "price-bars"))
 
 
 def next_moves_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,11 +268,13 @@ def windows_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trade_ledger(bars_series(spark, data_dir))
+    """Write the ledger, final wealth and hit rates; return the ledger."""
+    return spark.read.parquet(run_ledger_job(spark, data_dir, run_dir(spark, "trades"))["ledger"])
 
 
 def hit_rates_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hit_rates(bars_series(spark, data_dir))
+    """Write the ledger, final wealth and hit rates; return the hit rates."""
+    return spark.read.parquet(run_ledger_job(spark, data_dir, run_dir(spark, "trades"))["hit_rates"])
 
 
 def matching_query(spark: SparkSession, data_dir: str) -> DataFrame:

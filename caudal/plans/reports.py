@@ -138,9 +138,9 @@ def tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_store(chunks(spark, data_dir), RV.hashing_embedder()).select(
-        "doc_id", "page", "chunk_no", "text", "embedding", "norm", "error"
-    )
+    """Write a new store and return its rows."""
+    path = run_store_job(spark, data_dir, run_dir(spark, "chunk-store"))
+    return spark.read.parquet(path).select("doc_id", "page", "chunk_no", "text", "embedding", "norm", "error")
 
 
 def retrieve_query(spark: SparkSession, data_dir: str) -> DataFrame:

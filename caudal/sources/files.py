@@ -135,6 +135,10 @@ def read_pages(spark: SparkSession, pattern: str, extractor: Callable[[bytes], l
     return files.mapInPandas(run, "path string, page int, text string, error string")
 
 
+#: Quotation marks are doubled, and spaces, line breaks, and null beside empty text survive a round trip.
+CSV = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def export_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                  order_by: list | None = None) -> None:
     """Write a result table as Parquet or CSV (with header), optionally partitioned and
@@ -144,12 +148,14 @@ def export_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: l
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
-        w.option("header", True).csv(path)
+        w.options(**CSV).option("maxRecordsPerFile", 1_000_000).csv(path)
     else:
         w.parquet(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    r = spark.read.option("header", True)
+    """Read CSV files with a header row, with ``schema`` or with guessed types."""
+    # Unquoted nothing is null, and quoted nothing is empty text. The reader tells them apart by a mark that no text consists of.
+    r = spark.read.options(**CSV).option("nullValue", "\0")
     return r.schema(schema).csv(path) if schema is not None else r.option("inferSchema", True).csv(path)
 

@@ -22,13 +22,13 @@ def test_no_cartesian_product(spark, sf, query):
 
 
 def test_filters_reach_the_scan(spark, sf):
-    plan = _plan(rewards.running_rewards_query(spark, sf))
+    plan = _plan(rewards.events(spark, sf))
     assert "PushedFilters: [IsNotNull(reward)]" in plan
     plan = _plan(returns.sharpe_query(spark, sf))
     assert "PushedFilters: [IsNotNull(ri)]" in plan
 
 
 def test_scans_read_only_needed_columns(spark, sf):
-    plan = _plan(rewards.running_rewards_query(spark, sf))
+    plan = _plan(rewards.beta_posteriors_query(spark, sf))
     scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "reward_log" in line]
     assert scans and all("epsilon" not in s and "received_at" not in s for s in scans)
