@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.llm.common import read_table
@@ -24,8 +24,8 @@ from caudal.session import materialize
 
 #: Labelled documents that the classifier is fitted on, at most; those with the smallest hashed ids.
 MOST_LABELLED = 20_000
-#: Telling words that the classifier knows, at most.
-MOST_WORDS = 5_000
+#: Telling words that are weighed against each other at a time.
+WORDS_AT_ONCE = 5_000
 WORDS = re.compile(r"[^\W_]+")
 UPPER = bytes(range(65, 91))
 DIGITS = bytes(range(48, 58))
@@ -72,11 +72,12 @@ def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 30)
     return w
 
 
-def telling_words(labelled: DataFrame, most: int = MOST_WORDS) -> dict[str, float]:
+def telling_words(labelled: DataFrame, at_once: int = WORDS_AT_ONCE) -> dict[str, float]:
     """Log odds of words that clearly more of the bad documents have than of the others.
 
     Copied passages make many words look telling that aren't. So the words are taken in order of their strength,
-    and one is kept only if it also tells apart the documents in which no stronger word was found.
+    and one is kept only if it also tells apart the documents in which no stronger word was found. ``at_once`` bounds
+    the memory for this and changes no result.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -92,25 +93,39 @@ def telling_words(labelled: DataFrame, most: int = MOST_WORDS) -> dict[str, floa
     sure = (F.col("n_bad") / bad - F.col("n_fine") / fine) / F.sqrt(both * (1 - both) * (1 / bad + 1 / fine))
     counts = labelled.select("text", "bad").mapInArrow(counted, "word string, n_bad bigint, n_fine bigint").groupBy("word").agg(F.sum("n_bad").alias("n_bad"), F.sum("n_fine").alias("n_fine"))
     odds = F.log((F.col("n_bad") + 0.5) / (bad + 1)) - F.log((F.col("n_fine") + 0.5) / (fine + 1))
-    found = counts.where("n_bad >= 5").select("word", odds.alias("odds"), sure.alias("sure")).where("sure >= 4 AND odds >= 1").orderBy(F.desc("sure"), "word").limit(most).collect()
-    place = {r.word: i for i, r in enumerate(found)}
+    strong = materialize(counts.where("n_bad >= 5").select("word", odds.alias("odds"), sure.alias("sure")).where("sure >= 4 AND odds >= 1"), "telling-words")
+    kept, is_bad, left = {}, None, None
+    found = strong.orderBy(F.desc("sure"), "word").limit(at_once).collect()
+    while found:
+        rows = words_held(labelled, [r.word for r in found])
+        has = np.zeros((len(found), len(rows)), dtype=bool)
+        for i, r in enumerate(rows):
+            has[r.words, i] = True
+        if left is None:
+            is_bad, left = np.array([r.bad == 1 for r in rows], dtype=bool), np.ones(len(rows), dtype=bool)
+        for r, own in zip(found, has):
+            n_bad, n_fine = (own & left & is_bad).sum(), (own & left & ~is_bad).sum()
+            if n_bad >= 3 and n_bad / max((left & is_bad).sum(), 1) > 4 * n_fine / max((left & ~is_bad).sum(), 1):
+                kept[r.word] = r.odds
+                left &= ~own
+        # A word needs three bad documents without a stronger word.
+        if len(found) < at_once or (left & is_bad).sum() < 3:
+            break
+        last = found[-1]
+        found = strong.where((F.col("sure") < last.sure) | (F.col("sure") == last.sure) & (F.col("word") > last.word)).orderBy(F.desc("sure"), "word").limit(at_once).collect()
+    return kept
+
+
+def words_held(labelled: DataFrame, words: list[str]) -> list[Row]:
+    """For each labelled document, in the order of their table: ``bad``, and the places in ``words`` of those it holds."""
+    place = {w: i for i, w in enumerate(words)}
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             own = [[place[w] for w in place.keys() & word_forms(WORDS.findall((t.as_py() or "").lower()))] for t in b.column(0)]
             yield pa.RecordBatch.from_arrays([b.column(1), pa.array(own, pa.list_(pa.int32()))], ["bad", "words"])
 
-    rows = labelled.select("text", "bad").mapInArrow(held, "bad int, words array<int>").collect()
-    has = np.zeros((len(found), len(rows)), dtype=bool)
-    for i, r in enumerate(rows):
-        has[r.words, i] = True
-    is_bad, left, kept = np.array([r.bad == 1 for r in rows], dtype=bool), np.ones(len(rows), dtype=bool), {}
-    for r, own in zip(found, has):
-        n_bad, n_fine = (own & left & is_bad).sum(), (own & left & ~is_bad).sum()
-        if n_bad >= 3 and n_bad / max((left & is_bad).sum(), 1) > 4 * n_fine / max((left & ~is_bad).sum(), 1):
-            kept[r.word] = r.odds
-            left &= ~own
-    return kept
+    return labelled.select("text", "bad").mapInArrow(held, "bad int, words array<int>").collect()
 
 
 def fit_classifier(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Classifier:
@@ -185,7 +200,10 @@ def score_documents(docs: DataFrame, model: Classifier, site: str = "source", se
 
 
 def judge_documents(scored: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ``bad_probability`` and ``rejected`` to scored documents. Documents that are more likely bad than not are rejected."""
+    """Add ``bad_probability`` and ``rejected`` to scored documents. Documents that are more likely bad than not are rejected.
+
+    Null texts are judged like empty ones, and texts of any length are read whole. Every row gets a verdict.
+    """
     joined = scored.join(rates, ["site__", "section__"], "left").withColumn("bad_probability", 1 / (1 + F.exp(-F.col("evidence") - F.coalesce("shift__", F.lit(0.0)))))
     return joined.withColumn("rejected", F.col("bad_probability") > 0.5).drop("site__", "section__", "shift__")
 

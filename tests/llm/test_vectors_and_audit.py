@@ -7,7 +7,7 @@ from itertools import permutations
 import numpy as np
 import pytest
 
-from caudal.llm import bitmaps, filter_audit, hard_negatives, vector_search
+from caudal.llm import bitmaps, filter_audit, hard_negatives, quality, vector_search
 
 VECTORS = "vec_id bigint, label int, embedding array<float>, score string, cluster string"
 
@@ -123,3 +123,11 @@ def test_audit_matches_filtering_in_every_order(spark):
     assert got == {k: (*v, shapley[k[0], k[1][k[2] - 1]]) for k, v in want.items()}
     assert filter_audit.audit_filters(table.limit(0), marks).count() == 0
     assert filter_audit.audit_filters(table, marks.limit(0)).count() == len(want)
+
+
+def test_word_blocks_change_no_weight(spark):
+    rng = random.Random(8)
+    rows = [(" ".join(("bad%d" if bad and rng.random() < 0.3 else "fine%d") % rng.randrange(12) for _ in range(9)), bad) for bad in (0, 1) for _ in range(150)]
+    labelled = spark.createDataFrame(rows, "text string, bad int").coalesce(2).cache()
+    whole = quality.telling_words(labelled)
+    assert len(whole) > 3 and quality.telling_words(labelled, at_once=2) == whole
