@@ -24,8 +24,7 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events(spark, data_dir)
-    return B.event_rounds(ev, B.max_arm(ev))
+    return B.event_rounds(events(spark, data_dir))
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:
@@ -82,17 +81,6 @@ def approx_quantiles(ev: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def prior_means(r: DataFrame) -> DataFrame:
-    """For every event, the count and mean reward of strictly earlier plays of its arm."""
-    n = F.element_at("n_before", F.col("arm"))
-    s = F.element_at("s_before", F.col("arm"))
-    return r.select(
-        "event_id", "experiment", "arm", "round",
-        n.alias("prior_n"),
-        F.when(n > 0, s / n).alias("prior_mean"),
-    )
-
-
 def running_rewards(r: DataFrame) -> DataFrame:
     return r.select(
         "event_id", "experiment", "round", "cum_reward", (F.col("cum_reward") / F.col("round")).alias("running_mean")
@@ -135,7 +123,7 @@ def thompson_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prior_means_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prior_means(rounds(spark, data_dir))
+    return B.prior_means(rounds(spark, data_dir))
 
 
 def running_rewards_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +134,6 @@ def approx_quantiles_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_quantiles(events(spark, data_dir))
 
 
-
-
 # --------------------------------------------------------------------------- SQL for DuckDB checks
 # DuckDB statements over the raw log stating what the round-based queries return.
 
@@ -191,3 +177,20 @@ SELECT experiment, count(*) AS n_events, count(*) FILTER (WHERE arm = cand) AS n
   avg(reward) FILTER (WHERE arm = cand) AS policy_mean,
   avg(reward) FILTER (WHERE arm = cand) - avg(reward) AS uplift
 FROM m GROUP BY experiment"""
+
+_HISTORY_CTES = _EVENTS_CTE + """,
+k AS (SELECT experiment, unnest(range(1, max(arm) + 1)) AS cand FROM ev GROUP BY experiment),
+h AS (SELECT ev.experiment, round, cand::INT AS arm, arm AS played_arm,
+        count(*) FILTER (WHERE arm = cand) OVER w AS n_plays, coalesce(avg(reward) FILTER (WHERE arm = cand) OVER w, 0) AS value
+      FROM ev JOIN k ON ev.experiment = k.experiment
+      WINDOW w AS (PARTITION BY ev.experiment, cand ORDER BY round))"""
+
+ARM_VALUE_HISTORY = "WITH " + _HISTORY_CTES + " SELECT * FROM h"
+
+STOPPING_ROUNDS = "WITH " + _HISTORY_CTES + """,
+l AS (SELECT experiment, round, max(value) FILTER (WHERE arm = 4) - max(value) FILTER (WHERE arm <> 4) AS lead
+      FROM h GROUP BY experiment, round HAVING max(arm) >= 4),
+s AS (SELECT *, round - coalesce(max(round) FILTER (WHERE NOT lead > 0.05) OVER (PARTITION BY experiment ORDER BY round), 0) AS streak FROM l)
+SELECT experiment, max(round) AS rounds, min(round) FILTER (WHERE streak >= 100) AS stop_round,
+  min(lead) FILTER (WHERE round = stop) AS lead_at_stop
+FROM (SELECT *, min(round) FILTER (WHERE streak >= 100) OVER (PARTITION BY experiment) AS stop FROM s) GROUP BY experiment"""
