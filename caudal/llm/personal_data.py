@@ -13,8 +13,10 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -190,6 +192,14 @@ def fit_span_classifier(docs: DataFrame, text: str = "text") -> np.ndarray:
     return np.linalg.solve(x.T @ (x * w[:, None]) + np.diag([0.1] * (len(LABELERS) + 1) + [10] * (width - 1)), x.T @ (w * np.log(posterior / (1 - posterior))))
 
 
+def outside(found: list[tuple[int, int]], spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Those of ``found`` that lie in none of ``spans``, which may overlap and come in any order."""
+    spans = sorted(spans)
+    starts, reach = [a for a, _ in spans], [0, *accumulate((b for _, b in spans), max)]
+    # Of the spans that start early enough, the one that ends last decides.
+    return [(a, b) for a, b in found if reach[bisect_right(starts, a)] < b]
+
+
 def written(spans: list[tuple[str, int, int]]) -> str:
     return ",".join(f"{kind}:{a}:{b}" for kind, a, b in spans)
 
@@ -210,8 +220,8 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
             for t in texts:
                 by_kind = base_spans(t)
                 base = [(k, a, b) for k in KINDS for a, b in by_kind[k]]
-                more = [("secret", a, b) for a, b, votes, features in candidates(t)
-                        if weights @ np.concatenate([(votes >> bits) & 1, features]) > 0 and not any(x <= a and b <= y for _, x, y in base)]
+                secrets = [(a, b) for a, b, votes, features in candidates(t) if weights @ np.concatenate([(votes >> bits) & 1, features]) > 0]
+                more = [("secret", a, b) for a, b in outside(secrets, [(a, b) for _, a, b in base])]
                 rows.append((*(len(by_kind[k]) for k in KINDS), hashlib.sha256(written(base).encode()).hexdigest(), written(base + more)))
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:4]), *(pa.array(c, pa.string()) for c in columns[4:])],
