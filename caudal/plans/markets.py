@@ -12,12 +12,13 @@ import hashlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caudal.operators.stats import sharpe_table
-from caudal.session import run_dir
-from caudal.sources.tables import read_table
+from caudal.session import path_exists, run_dir
+from caudal.sources.tables import SCHEMAS, read_table
 
 FEE = 0.05
 START_CASH = 100.0
@@ -27,25 +28,42 @@ def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "price_bars")
 
 
-def current_bars(raw: DataFrame) -> DataFrame:
+def current_bars(raw: DataFrame, *ties: Column) -> DataFrame:
     """One bar per symbol and day: latest ingested_at wins, then the larger close (a null
-    close loses a tie). Exact repeats collapse."""
+    close loses a tie), then the order of ``ties``. Exact repeats collapse."""
     w = Window.partitionBy("symbol", "bar_date").orderBy(
-        F.col("ingested_at").desc(), F.col("close").desc_nulls_last()
+        F.col("ingested_at").desc(), F.col("close").desc_nulls_last(), *ties
     )
     return raw.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def merge_bars(table_path: str | None, batch: DataFrame, out_path: str) -> DataFrame:
-    """Merge a batch of raw bars into the bars table at ``table_path`` (None when empty) and
-    write the merged table to ``out_path``. Rerunning with the same batch gives the same
-    table; later corrections replace older rows of the same key."""
+def _stored_bars(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(T.StructType([*SCHEMAS["price_bars"].fields, T.StructField("month", T.StringType())])).parquet(path)
+
+
+def read_bars(spark: SparkSession, path: str) -> DataFrame:
+    """The current bars of a table that :func:`merge_bars` keeps."""
+    return current_bars(_stored_bars(spark, path)).select(*SCHEMAS["price_bars"].names)
+
+
+def merge_bars(batch: DataFrame, path: str) -> DataFrame:
+    """Merge a batch of raw bars into the table at ``path``, which may not exist yet, and return its current bars.
+
+    The table is partitioned by month. Only bars that win against those it holds for the same symbol and day are
+    appended, so a batch reads and writes its own months, and the same batch again adds nothing. Replaced
+    bars stay in the files, where :func:`read_bars` passes over them; nothing is overwritten while others read.
+    """
     spark = batch.sparkSession
-    merged = batch.select("symbol", "bar_date", "close", "volume", "ingested_at")
-    if table_path:
-        merged = spark.read.parquet(table_path).select(*merged.columns).unionByName(merged)
-    current_bars(merged).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    rows = batch.select(*SCHEMAS["price_bars"].names, F.coalesce(F.date_format("bar_date", "yyyy-MM"), F.lit("none")).alias("month"))
+    new = rows.withColumn("is_new", F.lit(True))
+    if path_exists(spark, path):
+        # The calendar bounds the number of months.
+        months = [r.month for r in rows.select("month").distinct().collect()]
+        new = new.unionByName(_stored_bars(spark, path).where(F.col("month").isin(months)).withColumn("is_new", F.lit(False)))
+    won = current_bars(new, F.col("is_new")).where("is_new").drop("is_new")
+    # Ranges keep a month's files few, and cut a month that is too large for one task.
+    won.repartitionByRange("month", "symbol").write.mode("append").partitionBy("month").parquet(path)
+    return read_bars(spark, path)
 
 
 def series(raw: DataFrame) -> DataFrame:
@@ -256,7 +274,7 @@ def bars_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all raw bars into a new table of current bars."""
-    return merge_bars(None, load_bars(spark, data_dir), run_dir(spark, "price-bars"))
+    return merge_bars(load_bars(spark, data_dir), run_dir(spark, "price-bars"))
 
 
 def next_moves_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ All three read Parquet files as they land in a folder, with an explicit schema,
 their progress in a checkpoint folder, so a stopped job restarts where it left off:
 
 * :func:`start_log_ingest` -- the decision log, each event once, partitioned by event day and experiment.
-* :func:`start_arm_values` -- the same log, and per-arm counts, sums and Beta counts. Each micro-batch adds
-  its own events to the state before it and writes a new state version.
+* :func:`start_arm_values` -- the same log, and per-arm counts, sums and Beta counts. Each micro-batch appends the
+  totals of its own events, and :func:`read_arm_values` adds them up.
 * :func:`start_quote_audit` -- quote requests priced as they arrive and appended to an audit log,
   partitioned by the day of receipt.
 
@@ -16,7 +16,6 @@ replayed after a crash adds only the rows that it hadn't written yet.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +24,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caudal.plans import pricing as P
+from caudal.session import path_exists
 from caudal.sources.tables import SCHEMAS
 
 #: The log holds the batch that brought an event.
 LOG_SCHEMA = T.StructType([*SCHEMAS["reward_log"].fields, T.StructField("batch_id", T.LongType()), T.StructField("event_day", T.DateType())])
 
+TOTALS_SCHEMA = "batch_id bigint, experiment string, arm int, n_plays bigint, total_reward double, positives bigint"
+
 
 def _source(spark: SparkSession, folder: str, table: str, max_files: int | None) -> DataFrame:
     r = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", "*.parquet")
@@ -42,17 +44,12 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def _same_days(batch: DataFrame, day: str, path: str, schema: T.StructType | str) -> DataFrame:
     """The rows that the table at ``path`` holds for the days of a batch. Only those days' folders are looked at."""
     spark = batch.sparkSession
     days = [r[0] for r in batch.select(day).distinct().collect()]
     folders = [f"{path}/{day}={'__HIVE_DEFAULT_PARTITION__' if d is None else d}" for d in days]
-    folders = [f for f in folders if _exists(spark, f)]
+    folders = [f for f in folders if path_exists(spark, f)]
     return spark.read.schema(schema).option("basePath", path).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
@@ -88,60 +85,27 @@ def start_log_ingest(spark: SparkSession, folder: str, out: str, checkpoint: str
     return _trigger(w, available_now).start()
 
 
-def _attempt(root: str, prefix: str, n: int) -> str:
-    return f"{root}/{prefix}{n}/attempt={uuid.uuid4().hex}"
-
-
-def _complete(spark: SparkSession, folder: str) -> str | None:
-    """The first attempt in a version's folder that was written to its end. Nothing is deleted."""
-    if not _exists(spark, folder):
-        return None
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    attempts = sorted(a.getPath().toString() for a in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path))
-    return next((a for a in attempts if _exists(spark, f"{a}/_SUCCESS")), None)
-
-
-def latest_state(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete state version under ``root`` (None when there is none yet)."""
-    if not _exists(spark, root):
-        return None
-    path = spark._jvm.org.apache.hadoop.fs.Path(root)
-    names = [v.getPath().getName() for v in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
-    for n in sorted((int(name.removeprefix("version=")) for name in names if name.startswith("version=")), reverse=True):
-        if found := _complete(spark, f"{root}/version={n}"):
-            return spark.read.parquet(found)
-    return None
-
-
-def start_arm_values(spark: SparkSession, folder: str, state_root: str, checkpoint: str, max_files: int | None = None,
+def start_arm_values(spark: SparkSession, folder: str, root: str, checkpoint: str, max_files: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
-    """Keep the log in ``state_root/log`` and the state's versions beside it."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        if _complete(s, f"{state_root}/version={batch_id}"):
-            return  # a replay of a batch whose state was already written
-        state = append_events(batch, batch_id, f"{state_root}/log").where("reward IS NOT NULL").select(
-            "experiment", "arm", F.lit(1).cast("long").alias("n_plays"), F.col("reward").alias("total_reward"), (F.col("reward") > 0).cast("long").alias("positives"))
-        if batch_id:
-            before = _complete(s, f"{state_root}/version={batch_id - 1}")
-            if before is None:
-                raise RuntimeError(f"{state_root} lacks the state before batch {batch_id}; it doesn't belong to this checkpoint")
-            state = s.read.parquet(before).unionByName(state)
-        sums = [F.sum(c).alias(c) for c in ("n_plays", "total_reward", "positives")]
-        state.groupBy("experiment", "arm").agg(*sums).write.mode("errorifexists").parquet(_attempt(state_root, "version=", batch_id))
-
-    w = _source(spark, folder, "reward_log", max_files).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    """Keep the log in ``root/log``, and append each batch's totals per arm to ``root/totals``."""
+    def add(batch: DataFrame, batch_id: int) -> None:
+        plays = append_events(batch, batch_id, f"{root}/log").where("reward IS NOT NULL")
+        totals = plays.groupBy("batch_id", "experiment", "arm").agg(
+            F.count(F.lit(1)).alias("n_plays"), F.sum("reward").alias("total_reward"), F.count_if(F.col("reward") > 0).alias("positives"))
+        totals.write.mode("append").parquet(f"{root}/totals")
+
+    w = _source(spark, folder, "reward_log", max_files).writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()
 
 
-def arm_values_view(state: DataFrame) -> DataFrame:
-    """Per-arm values from a state version: counts, mean and Beta counts."""
-    return state.select(
-        "experiment", "arm", F.col("n_plays").cast("long").alias("n_plays"), "total_reward",
-        (F.col("total_reward") / F.col("n_plays")).alias("mean_reward"),
-        (1 + F.col("positives")).cast("double").alias("alpha"),
-        (1 + F.col("n_plays") - F.col("positives")).cast("double").alias("beta"),
-    )
+def read_arm_values(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, total and mean reward and Beta counts of each arm, over all batches so far."""
+    # A batch that is replayed after a crash appends the same totals again.
+    totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{root}/totals").dropDuplicates(["batch_id", "experiment", "arm"])
+    sums = totals.groupBy("experiment", "arm").agg(*[F.sum(c).alias(c) for c in ("n_plays", "total_reward", "positives")])
+    return sums.select(
+        "experiment", "arm", "n_plays", "total_reward", (F.col("total_reward") / F.col("n_plays")).alias("mean_reward"),
+        (1 + F.col("positives")).cast("double").alias("alpha"), (1 + F.col("n_plays") - F.col("positives")).cast("double").alias("beta"))
 
 
 AUDIT_SCHEMA = (

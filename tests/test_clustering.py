@@ -1,9 +1,11 @@
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from caudal.operators.density import dbscan, kth_neighbor_distance, neighbor_counts
-from caudal.operators.kmeans import _seed_centers, assign_clusters, fit_kmeans_many
+from caudal.operators.kmeans import _seed_centers, assign_clusters, fit_kmeans_many, match_labels
 from caudal.operators.silhouette import mean_silhouettes
 from caudal.plans import accounts as A
 
@@ -125,3 +127,15 @@ def test_seeding_draws_from_all_rows_in_proportion_to_squared_distance(spark):
 def test_more_clusters_than_different_rows(spark):
     df = spark.createDataFrame([(1, 2.0), (2, 2.0), (3, 5.0)], "id long, a double")
     assert fit_kmeans_many(df, ["a"], [4], n_init=3, id_cols=["id"])[4].inertia == 0
+
+
+def test_labels_match_as_well_as_any_renaming():
+    rng = np.random.default_rng(1)
+    for k in (1, 2, 3, 5, 6):
+        for _ in range(30):
+            agreement = rng.integers(0, 9, (k, k))
+            names = match_labels(agreement)
+            assert sorted(names) == list(range(k))
+            assert sum(agreement[names[j], j] for j in range(k)) == max(sum(agreement[p[j], j] for j in range(k)) for p in itertools.permutations(range(k)))
+    shuffled = rng.permutation(100)
+    assert match_labels(np.eye(100)[:, shuffled]) == shuffled.tolist()

@@ -122,23 +122,27 @@ def test_unstandardize_recovers_ratios(spark, odd):
             assert (r[c] is None and r[f"orig_{c}"] is None) or abs(r[c] - r[f"orig_{c}"]) < 1e-9
 
 
-def test_merge_bars_is_idempotent_and_takes_corrections(spark, sf):
+def test_merge_bars_is_idempotent_and_takes_corrections(spark, sf, tmp_path):
     import datetime
-    import tempfile
 
-    raw = spark.read.parquet(f"{sf}/price_bars.parquet")
-    root = tempfile.mkdtemp()
-    first = M.merge_bars(None, raw, root + "/v1")
-    again = M.merge_bars(root + "/v1", raw, root + "/v2")
-    assert sorted(first.collect()) == sorted(again.collect())
-    row = first.orderBy("symbol", "bar_date").first()
-    # A made-up correction of one bar, ingested later.
-    fix = spark.createDataFrame([(row.symbol, row.bar_date, 1.0, row.volume, row.ingested_at + datetime.timedelta(days=3))],
-                                first.schema)
-    merged = M.merge_bars(root + "/v2", fix, root + "/v3")
-    got = merged.where((merged.symbol == row.symbol) & (merged.bar_date == row.bar_date)).collect()
-    assert len(got) == 1 and got[0].close == 1.0
-    assert merged.count() == first.count()
+    def files():
+        return {str(f.relative_to(tmp_path)) for f in tmp_path.rglob("*.parquet")}
+
+    raw, path = M.load_bars(spark, sf), str(tmp_path / "bars")
+    # The older half comes last.
+    M.merge_bars(raw.where("ingested_at >= '2024-01-01'"), path)
+    first = sorted(M.merge_bars(raw, path).collect(), key=repr)
+    assert first == sorted(M.current_bars(raw).collect(), key=repr)
+    before = files()
+    assert sorted(M.merge_bars(raw, path).collect(), key=repr) == first and files() == before
+    # Made-up corrections of one bar: one ingested later, with no close, and one ingested earlier.
+    row = first[0]
+    late, early = (row.ingested_at + datetime.timedelta(days=d) for d in (3, -3))
+    fix = spark.createDataFrame([(row.symbol, row.bar_date, None, 5, late), (row.symbol, row.bar_date, 1.0, 6, early)], "symbol string, bar_date date, close double, volume bigint, ingested_at timestamp_ntz")
+    merged = M.merge_bars(fix, path).collect()
+    assert {tuple(r) for r in merged} ^ {tuple(r) for r in first} == {tuple(row), (row.symbol, row.bar_date, None, 5, late)} and len(merged) == len(first)
+    added = files() - before
+    assert len(added) == 1 and f"month={row.bar_date:%Y-%m}/" in added.pop()
 
 
 def test_export_round_trip(spark, sf):

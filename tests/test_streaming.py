@@ -23,13 +23,19 @@ def test_arm_values_stream_equals_batch_across_restarts(spark, sf):
     for i in range(0, len(files), 2):
         for f in files[i:i + 2]:
             shutil.copy(f, src)
-        J.start_arm_values(spark, src, root + "/state", root + "/ckpt").awaitTermination()
+        J.start_arm_values(spark, src, root + "/arms", root + "/ckpt").awaitTermination()
     # The first events are delivered again after all others, when the job has been restarted.
     shutil.copy(files[0], src + "/again.parquet")
-    J.start_arm_values(spark, src, root + "/state", root + "/ckpt").awaitTermination()
-    # A rerun with nothing new leaves the state as it is.
-    J.start_arm_values(spark, src, root + "/state", root + "/ckpt").awaitTermination()
-    got = {(r.experiment, r.arm): r for r in J.arm_values_view(J.latest_state(spark, root + "/state")).collect()}
+    J.start_arm_values(spark, src, root + "/arms", root + "/ckpt").awaitTermination()
+    # A rerun with nothing new leaves the totals as they are.
+    J.start_arm_values(spark, src, root + "/arms", root + "/ckpt").awaitTermination()
+    # A crash after a batch's totals were written and before the stream noted it: the batch runs again.
+    last = max((f for f in os.listdir(root + "/ckpt/commits") if f.isdigit()), key=int)
+    shutil.copytree(root + "/ckpt", root + "/crashed", ignore=lambda folder, names: [n for n in names if folder.endswith("commits") and n.strip(".").split(".")[0] == last])
+    J.start_arm_values(spark, src, root + "/arms", root + "/crashed").awaitTermination()
+    totals = spark.read.parquet(root + "/arms/totals").select("batch_id", "experiment", "arm")
+    assert totals.count() > totals.distinct().count()
+    got = {(r.experiment, r.arm): r for r in J.read_arm_values(spark, root + "/arms").collect()}
     want = {(r.experiment, r.arm): r for r in R.final_values_query(spark, sf).collect()}
     post = {(r.experiment, r.arm): r for r in R.beta_posteriors_query(spark, sf).collect()}
     assert got.keys() == want.keys()
