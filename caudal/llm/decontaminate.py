@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import repeat
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -35,6 +36,8 @@ RECALL = 0.95
 SAMPLED = 4
 #: Samples that are tried before items are searched for without sampling.
 MOST_REPEATS = 60
+#: Items of fewer words are no text of their own within another: they match only documents that hold nothing else.
+SHORT = 5
 #: Items that are searched for at a time; more take more passes over the documents.
 ITEMS_PER_PASS = 20_000
 #: Makes a space of everything in ASCII but letters and digits.
@@ -129,9 +132,14 @@ def closest_part(item: list[int], words: list[int]) -> tuple[int, int, int]:
 class BenchmarkIndex:
     """Items with their walks, ready to be searched for in documents."""
 
-    def __init__(self, items: list[tuple[int, str]], edits: float = EDITS, recall: float = RECALL) -> None:
-        said = [(i, plain_words(t)) for i, t in items]
-        said = sorted(((i, w) for i, w in said if w), key=lambda x: (len(x[1]), x[0]))
+    def __init__(self, items: list[tuple[int, str]], edits: float = EDITS, recall: float = RECALL, short: int = SHORT) -> None:
+        said = sorted(((i, w) for i, t in items if (w := plain_words(t))), key=lambda x: (len(x[1]), x[0]))
+        self.whole: dict[tuple[bytes, ...], list[tuple[int, int, int, int]]] = {}
+        for i, w in said:
+            if len(w) < short:
+                self.whole.setdefault(tuple(w), []).append((i, 0, 0, len(w)))
+        self.longest_whole = max(map(len, self.whole), default=0)
+        said = [(i, w) for i, w in said if len(w) >= short]
         self.ids, self.share = [i for i, _ in said], edits
         self.vocabulary = {w: n for n, w in enumerate(sorted({w for _, own in said for w in own}), 1)}
         self.items = [[self.vocabulary[w] for w in own] for _, own in said]
@@ -217,15 +225,16 @@ class BenchmarkIndex:
 
     def search(self, texts: Iterable[str | None]) -> Iterator[list[tuple[int, int, int, int]]]:
         """For each text: item id, edits, first word and number of words of one copy of every item that it holds."""
-        some, size = [], 0
+        some, whole, size = [], [], 0
         for t in texts:
             words = plain_words(t or "")
+            whole.append(self.whole.get(tuple(words), []) if len(words) <= self.longest_whole else [])
             some.append(np.fromiter(map(self.vocabulary.get, words, repeat(0)), dtype=np.int64, count=len(words)))
             size += len(words)
             if size > BATCH_WORDS:
-                yield from self._search(some)
-                some, size = [], 0
-        yield from self._search(some)
+                yield from map(add, self._search(some), whole)
+                some, whole, size = [], [], 0
+        yield from map(add, self._search(some), whole)
 
     def _search(self, texts: list[np.ndarray]) -> list[list[tuple[int, int, int, int]]]:
         if not texts or not self.items:
@@ -285,6 +294,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> Da
     """``doc_id``, ``item_id``, ``edits``, ``first_word`` and ``n_words`` for each document and item that it holds a copy of.
 
     ``edits`` and the place belong to one copy, though a document may hold more. Null and empty texts hold none.
+    An item of fewer than five words, such as the answer "Yes", is found only where it is the whole document. The option
+    ``short`` sets that number; with 1, every item is searched for within documents.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, item_id bigint, edits int, first_word int, n_words int"
@@ -305,7 +316,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> Da
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that hold no copy of any item, with their columns."""
+    """The documents that hold no copy of any item, with their columns. Short items count as in :func:`find_benchmark_items`."""
     def clean(index: BenchmarkIndex) -> Column:
         @F.pandas_udf("boolean")
         def holds_none(texts: pd.Series) -> pd.Series:

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 #: Words in a shingle.
 SHINGLE = 5
-#: Bytes of text that are hashed at a time, unless a single text is longer.
+#: Bytes of text that are hashed at a time, unless a few words are longer.
 SLICE_BYTES = 2 << 20
 #: A set's shingles are counted in this many bins, to tell sets apart quickly.
 BINS = 256
@@ -85,6 +85,28 @@ def shingle_sets(texts: pa.Array) -> ShingleSets:
     return ShingleSets(hashes, np.cumsum(sizes) - sizes, sizes)
 
 
+def long_text_set(text: pa.Array) -> ShingleSets:
+    """What :func:`shingle_sets` returns for a single text, in pieces that share four words."""
+    offset, end = np.frombuffer(text.buffers()[1], dtype=np.int64 if pa.types.is_large_string(text.type) else np.int32)[text.offset:text.offset + 2].tolist()
+    buffer = text.buffers()[2].slice(offset, end - offset)
+    data = np.frombuffer(buffer, dtype=np.uint8)
+    word = ~_SPACE[data]
+    word[1:] &= _SPACE[data[:-1]]
+    starts = np.append(np.flatnonzero(word), len(data))
+    shingles = len(starts) - SHINGLE
+    if shingles < 1:
+        return shingle_sets(text)
+    parts, first = [], 0
+    while first < shingles:
+        after = min(max(int(np.searchsorted(starts, starts[first] + SLICE_BYTES)), first + 1), shingles)
+        a, b = int(starts[first]), int(starts[after + SHINGLE - 1])
+        piece = pa.Array.from_buffers(pa.string(), 1, [None, pa.py_buffer(np.array([0, b - a], np.int32)), buffer.slice(a, b - a)])
+        parts.append(shingle_sets(piece).hashes)
+        first = after
+    hashes = np.unique(np.concatenate(parts))
+    return ShingleSets(hashes, np.zeros(1, np.int64), np.array([len(hashes)]))
+
+
 def sliced(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch, ShingleSets]]:
     """Parts of a batch with a few megabytes of text each, and their shingle sets."""
     texts = batch.column(column).fill_null("")
@@ -93,7 +115,8 @@ def sliced(batch: pa.RecordBatch, column: int) -> Iterator[tuple[pa.RecordBatch,
     start = 0
     while start < len(texts):
         end = max(int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, "right")) - 1, start + 1)
-        yield batch.slice(start, end - start), shingle_sets(texts.slice(start, end - start))
+        part = texts.slice(start, end - start)
+        yield batch.slice(start, end - start), long_text_set(part) if offsets[end] - offsets[start] > SLICE_BYTES else shingle_sets(part)
         start = end
 
 
