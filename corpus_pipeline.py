@@ -18,22 +18,27 @@ from caudal.session import materialize
 
 
 def reject_bad(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the classifier, trained on the labelled ones, finds neither poor nor toxic."""
     return keep_good_documents(docs, read_table(spark, data_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group whose word shingles nearly agree. Documents without words are in no group and stay."""
     return keep_one_of_each(docs)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without a copy of a benchmark item, edited copies included."""
     return without_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents in the order of the mix, repeated or left out so that each source gets its share of words."""
     return mixed_corpus(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Every document with its shard, one of 40, and its slot there."""
     return shard_documents(docs, topology(40))
 
 
