@@ -3,7 +3,8 @@
 All three read Parquet files as they land in a folder, with an explicit schema, and keep
 their progress in a checkpoint folder, so a stopped job restarts where it left off:
 
-* :func:`start_log_ingest` -- the decision log, each event once, partitioned by event day and experiment.
+* :func:`start_log_ingest` -- the decision log, each event once, partitioned by event day and experiment. Experiments
+  are dealt into a fixed number of folders for each day, so that thousands of them don't make a small file each.
 * :func:`start_arm_values` -- the same log, and per-arm counts, sums and Beta counts. Each micro-batch appends the
   totals of its own events, and :func:`read_arm_values` adds them up.
 * :func:`start_quote_audit` -- quote requests priced as they arrive and appended to an audit log,
@@ -30,6 +31,9 @@ from caudal.sources.tables import SCHEMAS
 #: The log holds the batch that brought an event.
 LOG_SCHEMA = T.StructType([*SCHEMAS["reward_log"].fields, T.StructField("batch_id", T.LongType()), T.StructField("event_day", T.DateType())])
 
+#: Folders of a day among which the log's experiments are dealt.
+EXPERIMENT_GROUPS = 16
+
 TOTALS_SCHEMA = "batch_id bigint, experiment string, arm int, n_plays bigint, total_reward double, positives bigint"
 
 
@@ -79,7 +83,8 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 def start_log_ingest(spark: SparkSession, folder: str, out: str, checkpoint: str, max_files: int | None = None,
                      available_now: bool = True) -> StreamingQuery:
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        append_events(batch, batch_id, out, ("event_day", "experiment"))
+        group = F.pmod(F.xxhash64("experiment"), F.lit(EXPERIMENT_GROUPS)).cast("int")
+        append_events(batch.withColumn("experiment_group", group), batch_id, out, ("event_day", "experiment_group"))
 
     w = _source(spark, folder, "reward_log", max_files).writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now).start()

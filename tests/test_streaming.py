@@ -71,3 +71,19 @@ def test_replayed_batch_adds_only_missing_events(spark, data_root, tmp_path):
     assert brought.count() == J.read_log(spark, path).count() == log.select("event_id").distinct().count()
     assert J.append_events(log, 1, path).count() == 0
     assert J.read_log(spark, path).exceptAll(log.distinct()).count() == 0
+
+
+def test_log_folders_do_not_grow_with_experiments(spark, tmp_path):
+    rows = spark.range(600).selectExpr(
+        "id AS event_id", "concat('exp-', id % 300) AS experiment", "1 AS arm", "0.1D AS epsilon", "0.5D AS reward",
+        "timestamp_ntz'2026-01-01 10:00:00' AS occurred_at", "timestamp_ntz'2026-01-01 10:00:01' AS received_at")
+    rows.write.parquet(str(tmp_path / "source"))
+    for _ in range(2):
+        J.start_log_ingest(spark, str(tmp_path / "source"), str(tmp_path / "log"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert J.read_log(spark, str(tmp_path / "log")).exceptAll(rows).count() == 0
+    assert J.read_log(spark, str(tmp_path / "log")).count() == 600
+    files = list((tmp_path / "log").rglob("*.parquet"))
+    assert 1 < len(files) <= J.EXPERIMENT_GROUPS
+    # All events of an experiment and day are in one folder.
+    places = spark.read.parquet(str(tmp_path / "log")).select("experiment", "experiment_group").distinct()
+    assert places.count() == 300
