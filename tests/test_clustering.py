@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from caudal.operators import density
 from caudal.operators.density import dbscan, kth_neighbor_distance, neighbor_counts
 from caudal.operators.kmeans import _seed_centers, assign_clusters, fit_kmeans_many, match_labels
 from caudal.operators.silhouette import mean_silhouettes
@@ -27,7 +28,7 @@ def test_dbscan_and_neighbors_equal_brute_force(spark, n, seed):
     counts = (d <= 1.5).sum(1)
     got = {r.id: r.n_within for r in neighbor_counts(df, "id", ["a", "b", "c"], 1.5).collect()}
     assert all(got[i] == counts[i] for i in range(len(x)))
-    kd = {r.id: r.kdist for r in kth_neighbor_distance(df, "id", ["a", "b", "c"], 5, 1.5).collect()}
+    kd = {r.id: r.kdist for r in kth_neighbor_distance(df, "id", ["a", "b", "c"], 5).collect()}
     assert all(abs(kd[i] - np.sort(d[i])[4]) < 1e-12 for i in range(len(x)))
     core = counts >= 5
     comp = -np.ones(len(x), int)
@@ -49,6 +50,26 @@ def test_dbscan_and_neighbors_equal_brute_force(spark, n, seed):
     assert all(got[i] == (want[i], core[i]) for i in range(len(x)))
 
 
+def test_neighbors_across_many_leaves_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(density, "LEAF_POINTS", 16)
+    monkeypatch.setattr(density, "VISITORS", 20)
+    # Coarse values make many equal points and distances of exactly the radius.
+    x = np.random.default_rng(3).normal(0, 1.5, (900, 3)).round(0)
+    x[:300] += np.random.default_rng(4).normal(0, 0.3, (300, 3))
+    x[0] = [40, -30, 20]
+    df = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "id long, a double, b double, c double")
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(2))
+    got = {r.id: r.n_within for r in neighbor_counts(df, "id", ["a", "b", "c"], 1.0).collect()}
+    assert got == dict(enumerate((d <= 1.0).sum(1).tolist()))
+    for k, self_counts in ((5, True), (1, False)):
+        kd = {r.id: r.kdist for r in kth_neighbor_distance(df, "id", ["a", "b", "c"], k, self_counts=self_counts).collect()}
+        assert len(kd) == len(x) and all(abs(kd[i] - np.sort(d[i])[k - self_counts]) < 1e-12 for i in range(len(x)))
+    few = kth_neighbor_distance(df.where("id < 3"), "id", ["a", "b", "c"], 4).collect()
+    assert [r.kdist for r in few] == [None] * 3
+    none = df.where("id < 0")
+    assert kth_neighbor_distance(none, "id", ["a", "b", "c"], 5).count() == neighbor_counts(none, "id", ["a", "b", "c"], 1.0).count() == 0
+
+
 def test_kmeans_fixed_point_and_k1(spark):
     df, x = _points(spark)
     fits = fit_kmeans_many(df, ["a", "b", "c"], [1, 3], n_init=10, seed=1, id_cols=["id"])
