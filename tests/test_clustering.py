@@ -9,6 +9,7 @@ from caudal.operators.density import dbscan, kth_neighbor_distance, neighbor_cou
 from caudal.operators.kmeans import _seed_centers, assign_clusters, fit_kmeans_many, match_labels
 from caudal.operators.silhouette import mean_silhouettes
 from caudal.plans import accounts as A
+from caudal.plans import procurement
 
 
 def _points(spark, n=300, seed=5):
@@ -160,3 +161,16 @@ def test_labels_match_as_well_as_any_renaming():
             assert sum(agreement[names[j], j] for j in range(k)) == max(sum(agreement[p[j], j] for j in range(k)) for p in itertools.permutations(range(k)))
     shuffled = rng.permutation(100)
     assert match_labels(np.eye(100)[:, shuffled]) == shuffled.tolist()
+
+
+def test_award_neighbors_equal_brute_force(spark, sf):
+    awards = procurement.load_awards(spark, sf)
+    z, cols = procurement.scaled_risk_points(awards)
+    pdf = z.select("award_id", *cols).toPandas().astype(float)
+    x = pdf[cols].to_numpy()
+    d = np.sqrt(sum((x[:, i, None] - x[None, :, i]) ** 2 for i in range(len(cols))))
+    got = {r.award_id: r for r in procurement.neighbor_counts(awards).collect()}
+    assert len(got) == len(x) > 1000
+    within, nearest = (d <= procurement.EPS).sum(1), np.partition(d, 1, axis=1)[:, 1]
+    for i, award in enumerate(pdf["award_id"]):
+        assert got[award].n_within == within[i] and abs(got[award].nearest - nearest[i]) < 1e-9
