@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators import density
 from caudal.operators.density import dbscan, kth_neighbor_distance, neighbor_counts
-from caudal.operators.kmeans import _seed_centers, assign_clusters, fit_kmeans_many, match_labels
+from caudal.operators.kmeans import _boxed, _pass, _seed_centers, assign_clusters, fit_kmeans_many, match_labels
 from caudal.operators.silhouette import mean_silhouettes
 from caudal.plans import accounts as A
 from caudal.plans import procurement
@@ -82,6 +82,21 @@ def test_kmeans_fixed_point_and_k1(spark):
     assert abs(inertia - fits[3].inertia) < 1e-6
 
 
+def test_rows_assigned_by_box_add_up_as_one_by_one(spark):
+    rng = np.random.default_rng(8)
+    x = np.vstack([rng.normal(0, 1, (1500, 2)), rng.normal(6, 1, (1500, 2)), np.full((400, 2), 2.5)])
+    boxes = _boxed(spark.createDataFrame([(v,) for v in x.tolist()], "__x array<double>"), 2).persist()
+    assert boxes.agg(F.sum("n")).first()[0] == len(x) and 50 < boxes.count() < 300
+    # The equal rows are as far from the first centroid as from the second.
+    centers = np.array([[[1.5, 2.5], [3.5, 2.5], [6.0, 6.0]], [[0.0, 0.0], [6.0, 6.0], [50.0, 50.0]]])
+    sums, counts, inertia = _pass(boxes, {3: centers})[3]
+    for s in range(2):
+        d2 = ((x[:, None] - centers[s][None]) ** 2).sum(2)
+        label = d2.argmin(1)
+        assert counts[s].tolist() == np.bincount(label, minlength=3).tolist()
+        assert np.allclose(sums[s], [x[label == k].sum(0) for k in range(3)]) and np.isclose(inertia[s], d2.min(1).sum())
+
+
 def test_silhouette_equals_brute_force(spark):
     df, x = _points(spark, n=150)
     fits = fit_kmeans_many(df, ["a", "b", "c"], [2, 3], n_init=5, seed=2, id_cols=["id"])
