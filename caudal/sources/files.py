@@ -11,7 +11,8 @@ from __future__ import annotations
 import io
 import re
 import zipfile
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -22,6 +23,9 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships"}
 _REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
+#: Rows of a sheet that a task holds at a time.
+ROWS_AT_ONCE = 10_000
+
 
 def _col_index(ref: str) -> int:
     letters = re.match(r"[A-Z]+", ref).group(0)
@@ -31,8 +35,8 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def read_xlsx_sheet(data: bytes, sheet: str | int = 0) -> list[tuple[int, list[str | None]]]:
-    """Row number and cell text of each stored row of one sheet (by name or 0-based position)."""
+def read_xlsx_sheet(data: bytes, sheet: str | int = 0) -> Iterator[tuple[int, list[str | None]]]:
+    """Row number and cell text of each stored row of one sheet (by name or 0-based position), one after the other."""
     z = zipfile.ZipFile(io.BytesIO(data))
     shared: list[str] = []
     if "xl/sharedStrings.xml" in z.namelist():
@@ -51,11 +55,17 @@ def read_xlsx_sheet(data: bytes, sheet: str | int = 0) -> list[tuple[int, list[s
     path = path.lstrip("/")
     if not path.startswith("xl/"):
         path = "xl/" + path
-    ws = ET.fromstring(z.read(path))
-    rows = []
-    for row in ws.findall("m:sheetData/m:row", _NS):
+    tag, number = f"{{{_NS['m']}}}", 0
+    stored = None
+    for event, element in ET.iterparse(z.open(path), events=("start", "end")):
+        if event == "start":
+            if element.tag == tag + "sheetData":
+                stored = element
+            continue
+        if stored is None or element.tag != tag + "row":
+            continue
         cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
+        for c in element.findall("m:c", _NS):
             t = c.get("t")
             if t == "inlineStr":
                 val = "".join(x.text or "" for x in c.iter(f"{{{_NS['m']}}}t"))
@@ -67,13 +77,13 @@ def read_xlsx_sheet(data: bytes, sheet: str | int = 0) -> list[tuple[int, list[s
             cells[_col_index(c.get("r"))] = val
         width = max(cells) + 1 if cells else 0
         # Blank rows may be left out of the file; a row without a number follows the one before.
-        number = int(row.get("r") or (rows[-1][0] + 1 if rows else 1))
-        rows.append((number, [cells.get(i) for i in range(width)]))
-    return rows
+        number = int(element.get("r") or number + 1)
+        # Rows that were read are let go, so a long sheet takes no more memory than a short one.
+        stored.clear()
+        yield number, [cells.get(i) for i in range(width)]
 
 
-def _header(rows: list[tuple[int, list[str | None]]]) -> list[str]:
-    names = rows[0][1] if rows else []
+def _header(names: list[str | None]) -> list[str]:
     return [(h.strip() if h and h.strip() else f"V{i + 1}") for i, h in enumerate(names)]
 
 
@@ -89,7 +99,7 @@ def read_workbooks(spark: SparkSession, pattern: str, sheet: str | int = 0, colu
     if columns is None:
         def headers(batches):
             for pdf in batches:
-                found = [(n, i) for c in pdf["content"] for i, n in enumerate(_header(read_xlsx_sheet(bytes(c), sheet)))]
+                found = [(n, i) for c in pdf["content"] for i, n in enumerate(_header(next(read_xlsx_sheet(c, sheet), (1, []))[1]))]
                 yield pd.DataFrame(found, columns=["name", "position"])
 
         found = files.mapInPandas(headers, "name string, position int").groupBy("name").agg(F.min("position").alias("position"))
@@ -102,14 +112,14 @@ def read_workbooks(spark: SparkSession, pattern: str, sheet: str | int = 0, colu
 
     def run(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows = read_xlsx_sheet(bytes(content), sheet)
-                head = _header(rows)
-                for number, cells in rows[1:]:
-                    rec = dict(zip(head, cells))
-                    out.append([*[rec.get(n) for n in names], path, number - rows[0][0]])
-            yield pd.DataFrame(out, columns=[*names, "source_file", "row_number"])
+                rows = read_xlsx_sheet(content, sheet)
+                first, titles = next(rows, (1, []))
+                head = _header(titles)
+                while part := list(islice(rows, ROWS_AT_ONCE)):
+                    records = ((number, dict(zip(head, cells))) for number, cells in part)
+                    out = [[*[rec.get(n) for n in names], path, number - first] for number, rec in records]
+                    yield pd.DataFrame(out, columns=[*names, "source_file", "row_number"])
 
     return files.mapInPandas(run, schema)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators import retrieval as RV
 from caudal.plans import reports as Rp
-from caudal.sources.files import read_pages, read_workbooks
+from caudal.sources.files import read_pages, read_workbooks, read_xlsx_sheet
 
 
 def test_clean_pages_match_sql(spark, sf, con):
@@ -118,6 +118,27 @@ def test_workbook_and_pdf_readers(spark):
     assert [(p.page, p.text) for p in pages] == [(1, "page one"), (2, "page two")]
 
 
+def test_long_sheets_are_read_row_by_row():
+    import io
+    import tracemalloc
+    import zipfile
+
+    rows = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c><c r="B{i}" t="inlineStr"><is><t>name {i}</t></is></c></row>' for i in range(1, 30001))
+    sheet = f'<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>{rows}</sheetData></worksheet>'
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets><sheet name="s" r:id="a"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="a" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+    tracemalloc.start()
+    try:
+        for i, row in enumerate(read_xlsx_sheet(file.getvalue()), start=1):
+            assert row == (i, [str(i), f"name {i}"])
+        assert i == 30000 and tracemalloc.get_traced_memory()[1] < len(sheet) / 2
+    finally:
+        tracemalloc.stop()
+
+
 def test_store_job_reuses_previous_store(spark, sf):
     calls = []
 
