@@ -209,25 +209,24 @@ def embed(df: DataFrame, text_col: str, embedder: Callable[[list[str]], list[lis
 
     def run(batches):
         for pdf in batches:
-            texts = pdf[text_col].fillna("").tolist()
-            vecs, errs = [None] * len(texts), [None] * len(texts)
-            for s in range(0, len(texts), batch_size):
-                part = texts[s:s + batch_size]
+            # Each batch of vectors is passed on before the next is made.
+            for s in range(0, len(pdf), batch_size):
+                out = pdf.iloc[s:s + batch_size].copy()
+                texts = out[text_col].fillna("").tolist()
+                vecs, errs = [None] * len(texts), [None] * len(texts)
                 try:
-                    got = embedder(part)
-                    for i, v in enumerate(got):
-                        vecs[s + i] = [float(x) for x in v]
+                    for i, v in enumerate(embedder(texts)):
+                        vecs[i] = [float(x) for x in v]
                 except Exception:
-                    for i, t in enumerate(part):
+                    for i, t in enumerate(texts):
                         try:
-                            vecs[s + i] = [float(x) for x in embedder([t])[0]]
+                            vecs[i] = [float(x) for x in embedder([t])[0]]
                         except Exception as e:
-                            errs[s + i] = f"{type(e).__name__}: {e}"
-            pdf = pdf.copy()
-            pdf["embedding"] = vecs
-            pdf["norm"] = [float(np.linalg.norm(v)) if v is not None else None for v in vecs]
-            pdf["error"] = errs
-            yield pdf
+                            vecs[i], errs[i] = None, f"{type(e).__name__}: {e}"
+                out["embedding"] = vecs
+                out["norm"] = [float(np.linalg.norm(v)) if v is not None else None for v in vecs]
+                out["error"] = errs
+                yield out
 
     return df.mapInPandas(run, schema)
 

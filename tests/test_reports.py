@@ -5,9 +5,11 @@ import re
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from helpers import assert_matches_sql
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caudal.operators import retrieval as RV
 from caudal.plans import reports as Rp
@@ -139,6 +141,24 @@ def test_long_sheets_are_read_row_by_row():
         tracemalloc.stop()
 
 
+def test_vectors_are_passed_on_batch_by_batch():
+    class Rows:
+        schema = T.StructType([T.StructField("text", T.StringType())])
+
+        def mapInPandas(self, run, schema):
+            return run(iter([pd.DataFrame({"text": [f"word {i}" for i in range(10)]})]))
+
+    calls = []
+
+    def counting(texts):
+        calls.append(len(texts))
+        return RV.letter_counts(texts)
+
+    frames = RV.embed(Rows(), "text", counting, batch_size=4)
+    assert len(next(frames)) == 4 and calls == [4]
+    assert [len(f) for f in frames] == [4, 2] and calls == [4, 4, 2]
+
+
 def test_store_job_reuses_previous_store(spark, sf):
     calls = []
 
