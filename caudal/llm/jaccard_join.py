@@ -224,38 +224,48 @@ def similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     return firsts.union(others).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first()).mapInArrow(compared, "a bigint, b bigint")
 
 
+def pairs_apart(rows: pa.Table) -> pa.RecordBatch:
+    """The plausible pairs with different labels among rows of the same list and blocks, which stand together.
+
+    Every row is compared with the next one, then with the one after that, and so on, for all lists at once: most lists are short.
+    """
+    place = np.stack([rows.column(c).to_numpy() for c in ("list", "low", "high")])
+    block, keys, label, size = (rows.column(c).to_numpy() for c in ("block", "key", "label", "size"))
+    bins, within = _bins(rows.column("bins").combine_chunks()), place[1] == place[2]
+    rough = coarse(bins)
+    ends = np.append(np.flatnonzero((place[:, 1:] != place[:, :-1]).any(0)) + 1, len(keys))
+    after = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(keys)) - 1
+    at, step, found = np.arange(len(keys)), 1, [np.zeros((2, 0), np.int64)]
+    while len(at := at[after[at] >= step]):
+        i = at[(label[at] != label[at + step]) & (within[at] | (block[at] != block[at + step]))]
+        i = i[np.abs(size[i] - size[i + step]) <= differing(size[i], size[i + step])]
+        for sums in (rough, bins):
+            i = i[may_be_similar(size[i], size[i + step], sums[i], sums[i + step])]
+        found.append(np.sort(np.stack([keys[i], keys[i + step]]), axis=0))
+        step += 1
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in np.concatenate(found, axis=1)], ["a", "b"])
+
+
 def pairs_across(lists: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """Plausible pairs of sets that share a list but no component. Long lists are compared block by block."""
     def crossed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = ["list", "low", "high", "block", "key", "label", "size", "bins"]
         rest: pa.Table | None = None
-
-        def compare(rows: pa.Table) -> pa.RecordBatch:
-            block, keys, label, size = (rows.column(c).to_numpy() for c in ("block", "key", "label", "size"))
-            bins, low, high = _bins(rows.column("bins").combine_chunks()), rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
-            left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-            a, b, rough = [], [], coarse(bins)
-            most = (100 - PERCENT) / (100 + PERCENT)
-            for i in left.tolist():
-                others = right[(label[right] != label[i]) & ((keys[right] > keys[i]) | (low != high))]
-                others = others[np.abs(rough[others] - rough[i]).sum(-1) <= (size[others] + size[i]) * most]
-                others = others[may_be_similar(size[others], size[i], bins[others], bins[i])]
-                a.append(np.minimum(keys[others], keys[i]))
-                b.append(np.maximum(keys[others], keys[i]))
-            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x) if x else np.zeros(0, np.int64)) for x in (a, b)], ["a", "b"])
-
         for batch in batches:
             rows = pa.Table.from_batches([batch]).rename_columns(schema)
             rows = pa.concat_tables([rest, rows]) if rest is not None else rows
             if not rows.num_rows:
                 continue
-            place = np.stack([rows.column(c).to_numpy() for c in ("list", "low", "high")])
-            cuts = np.flatnonzero((place[:, 1:] != place[:, :-1]).any(0)) + 1
-            for start, end in zip([0, *cuts[:-1].tolist()], cuts.tolist()):
-                yield compare(rows.slice(start, end - start))
-            rest = rows.slice(int(cuts[-1]) if len(cuts) else 0)
+            # The last list may go on in the next batch.
+            last = np.ones(rows.num_rows, dtype=bool)
+            for c in ("list", "low", "high"):
+                last &= rows.column(c).to_numpy() == rows.column(c)[-1].as_py()
+            cut = int(last.argmax())
+            if cut:
+                yield pairs_apart(rows.slice(0, cut))
+            rest = rows.slice(cut)
         if rest is not None:
-            yield compare(rest)
+            yield pairs_apart(rest)
 
     known = lists.join(labels.select(F.col("id").alias("key"), "label"), "key")
     mixed_lists = (known.groupBy("list").agg(F.min("label").alias("one"), F.max("label").alias("other"), F.count(F.lit(1)).alias("n"))
