@@ -235,7 +235,8 @@ def trend_classifier(s: DataFrame, test_from: str = "2024-07-01", passes: int =
     win = windows(s)
     win = win.withColumn("label", N.slope_sign_label(F.col("prices")))
     win = win.withColumn("is_test", F.col("end_date") >= F.lit(test_from).cast("date"))
-    win = win.withColumn("x", N.window_standardize(F.col("prices")))
+    # Exploding an array of one element makes the inputs a column of their own, computed once for all its uses.
+    win = win.withColumn("x", F.explode(F.array(N.window_standardize(F.col("prices")))))
     model = N.TrendCNN()
     fit = N.train(win.where(~F.col("is_test")), model, x_col="x", y_col="label", rounds=passes, local_passes=1,
                   batch=batch, lr=0.005, seed=seed)

@@ -181,6 +181,14 @@ def test_training_does_not_depend_on_partitions(spark):
     assert all(np.allclose(one.params[k], many.params[k], atol=1e-9) for k in one.params)
 
 
+def test_long_windows_are_standardized(spark):
+    # The mean and deviation of a window are computed once, not again for each of its values.
+    windows = np.vstack([np.random.default_rng(3).uniform(1, 9, (200, 400)), np.full((1, 400), 5.0)])
+    df = spark.createDataFrame([(w,) for w in windows.tolist()], "w array<double>")
+    got = np.array([r.x for r in df.select(N.window_standardize(df.w).alias("x")).collect()])
+    assert np.allclose(got[:-1], (windows[:-1] - windows[:-1].mean(1, keepdims=True)) / windows[:-1].std(1, keepdims=True)) and not got[-1].any()
+
+
 class _Draws:
     """Gives out actions in place of random numbers, the same to each run."""
 
