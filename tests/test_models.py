@@ -181,6 +181,16 @@ def test_training_does_not_depend_on_partitions(spark):
     assert all(np.allclose(one.params[k], many.params[k], atol=1e-9) for k in one.params)
 
 
+def test_shards_trained_side_by_side_equal_single_ones():
+    rng = np.random.default_rng(7)
+    for model, d in ((N.MLP(4, 5, 2), 4), (N.TrendCNN(), 10)):
+        # Different lengths, one of them shorter than a batch.
+        shards = [(i, rng.normal(size=(n, d)), rng.integers(0, 2, n)) for i, n in enumerate((70, 20, 131, 64))]
+        start = model.init(rng)
+        together = N._adam(model, start, shards, [1, 2], 3, 32, 0.01)
+        assert np.allclose(together, sum(N._adam(model, start, [s], [1, 2], 3, 32, 0.01) for s in shards), atol=1e-9)
+
+
 def test_long_windows_are_standardized(spark):
     # The mean and deviation of a window are computed once, not again for each of its values.
     windows = np.vstack([np.random.default_rng(3).uniform(1, 9, (200, 400)), np.full((1, 400), 5.0)])
