@@ -52,13 +52,17 @@ def extract_tables(pages: DataFrame, start: str = "SECTOR", end: str = "TOTAL",
         F.split(F.coalesce(F.col("text"), F.lit("")), r"\r\n|\n|\r"),
         lambda l: F.regexp_replace(l, r"(?U)^\s+|\s+$", ""),
     )
-    df = pages.select("doc_id", "page", lines.alias("__l"))
-    idx = F.sequence(F.lit(1), F.greatest(F.size("__l"), F.lit(1)))
-    s = F.array_min(F.filter(idx, lambda i: F.startswith(F.element_at("__l", i), F.lit(start))))
-    df = df.withColumn("__s", s)
-    e = F.array_min(F.filter(idx, lambda i: (i > F.col("__s")) & F.startswith(F.element_at("__l", i), F.lit(end))))
-    df = df.withColumn("__e", e).where(F.col("__s").isNotNull() & F.col("__e").isNotNull())
-    df = df.select("doc_id", "page", F.col("__s"), F.posexplode(F.slice("__l", F.col("__s"), F.col("__e") - F.col("__s") + 1)).alias("__i", "__line"))
+
+    def first(lines: Column, marker: str) -> Column:
+        """Number of the first line that starts with the marker, or 0."""
+        return F.array_position(F.transform(lines, lambda l: F.startswith(l, F.lit(marker))), True)
+
+    # Exploding an array of one element keeps the steps apart. Merged into one expression, they would split the page again for each line.
+    df = pages.select("doc_id", "page", F.explode(F.array(lines)).alias("__l"))
+    df = df.select("doc_id", "page", "__l", F.explode(F.array(first(F.col("__l"), start).cast("int"))).alias("__s")).where("__s > 0")
+    after = F.slice("__l", F.col("__s") + 1, F.size("__l"))
+    df = df.select("doc_id", "page", "__l", "__s", F.explode(F.array(first(after, end).cast("int"))).alias("__n")).where("__n > 0")
+    df = df.select("doc_id", "page", "__s", F.posexplode(F.slice("__l", F.col("__s"), F.col("__n") + 1)).alias("__i", "__line"))
     parts = F.split(F.col("__line"), " {2,}", n_fields)
     fields = [F.coalesce(F.try_element_at(parts, F.lit(i)), F.lit("")).alias(f"f{i}") for i in range(1, n_fields + 1)]
     return df.select("doc_id", "page", (F.col("__s") + F.col("__i")).cast("int").alias("line_no"), *fields)

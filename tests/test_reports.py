@@ -65,6 +65,13 @@ def test_report_tables(spark):
     assert rows[2].f2 == "5" and rows[2].f3 == ""
 
 
+def test_table_of_a_long_page(spark):
+    # Made-up page of 3,000 lines for the test. It is split once, not again for each of its lines.
+    text = "\n".join(["  words"] * 1000 + ["SECTOR  A"] + [f"Norte  {i}" for i in range(1500)] + ["TOTAL  9"] + ["SECTOR  B"] * 498)
+    rows = Rp.extract_tables(spark.createDataFrame([("D", 1, text), ("D", 2, "TOTAL 1\nSECTOR")], "doc_id string, page int, text string")).collect()
+    assert sorted((r.line_no, r.f1, r.f2) for r in rows) == [(1001, "SECTOR", "A"), *[(1002 + i, "Norte", str(i)) for i in range(1500)], (2502, "TOTAL", "9")]
+
+
 def test_store_reuses_vectors(spark, sf):
     calls = []
 
