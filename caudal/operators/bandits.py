@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caudal.operators.ordering import _null_safe_join, running_aggregates
+from caudal.session import partitions_for
 
 ORDER = ["occurred_at", "event_id"]
 BLOCK_ROUNDS = 1 << 14
@@ -25,12 +26,17 @@ BLOCK_ROUNDS = 1 << 14
 MOST_CELLS = 1_000_000
 
 
+def one_per_event(log: DataFrame) -> DataFrame:
+    """One row per event_id, dealt over more partitions the longer the log is, so that a task's share doesn't grow with it."""
+    return log.repartition(partitions_for(log.sparkSession, log.count()), "event_id").dropDuplicates(["event_id"])
+
+
 def distinct_events(log: DataFrame) -> DataFrame:
     """One row per event_id (repeated deliveries are identical), rewards not null.
 
     Repeats are copies, so the null filter runs before the dedupe shuffle and is pushed into
     the Parquet scan."""
-    return log.where(F.col("reward").isNotNull()).dropDuplicates(["event_id"])
+    return one_per_event(log.where(F.col("reward").isNotNull()))
 
 
 def event_rounds(events: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_log(log: DataFrame) -> DataFrame:
     """One row per distinct event_id, every column kept (null rewards included)."""
-    return log.dropDuplicates(["event_id"])
+    return B.one_per_event(log)
 
 
 def write_log_table(log: DataFrame, path: str) -> None:

@@ -1,6 +1,8 @@
+import numpy as np
 from pyspark.sql import functions as F
 
-from caudal.operators.ordering import rank_within, running_aggregates
+from caudal.operators.bandits import distinct_events
+from caudal.operators.ordering import range_sorted, rank_within, running_aggregates
 from caudal.operators.quantiles import exact_quantiles
 
 
@@ -66,3 +68,32 @@ def test_quantiles_of_a_value_that_most_rows_share(spark):
     rows = spark.createDataFrame([(x,) for x in [3.0] * 500 + [1.0, 2.0, 9.0, None]], "x double")
     got = exact_quantiles(rows, "x", [0.0, 0.001, 0.5, 1.0]).first()
     assert (got.n, got.q0, got.q2, got.q3) == (503, 1.0, 3.0, 9.0) and abs(got.q1 - 1.502) < 1e-9
+
+
+def test_rows_of_a_task_do_not_grow_with_the_table(spark):
+    log = spark.range(3_000_000).select(F.col("id").alias("event_id"), F.lit("a").alias("experiment"), F.lit(1).alias("arm"), F.lit(0.5).alias("reward"))
+    dealt = distinct_events(log).groupBy(F.spark_partition_id()).count()
+    assert dealt.agg(F.sum("count"), F.max("count")).first()[0] == 3_000_000
+    assert dealt.agg(F.max("count")).first()[0] < 350_000
+    # All rewards are equal, and their rows are cut across partitions as well.
+    ranked, _ = range_sorted(log, [F.col("reward")])
+    assert ranked.groupBy("__pid").count().agg(F.max("count")).first()[0] < 350_000
+
+
+def test_order_and_quantiles_over_more_partitions_than_the_session_has(spark, monkeypatch):
+    monkeypatch.setattr("caudal.session.TASK_ROWS", 100)
+    rows = [(None if g == 3 else f"g{g}", i, float(i * 7919 % 50)) for g, n in enumerate((3000, 1, 40, 60)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, i int, x double")
+    groups = {g: sorted(x for h, _, x in rows if h == g) for g in ("g0", "g1", "g2", None)}
+    got = {r.g: r for r in exact_quantiles(df, "x", [0.0, 0.33, 0.5, 1.0], by=["g"]).collect()}
+    assert got.keys() == groups.keys()
+    for g, xs in groups.items():
+        want = np.quantile(xs, [0.0, 0.33, 0.5, 1.0])
+        assert got[g].n == len(xs) and np.allclose([got[g].q0, got[g].q1, got[g].q2, got[g].q3], want, rtol=0, atol=1e-9)
+    sums = running_aggregates(df, ["g"], ["i"], {"upto": ("sum", F.col("x")), "n": ("group_sum", F.lit(1))}).collect()
+    assert len(sums) == len(rows)
+    before = {}
+    for r in sorted(sums, key=lambda r: (r.g or "", r.i)):
+        before[r.g] = before.get(r.g, 0.0) + r.x
+        assert (r.upto, r.n) == (before[r.g], len(groups[r.g]))
+    assert all(r.rn == r.i + 1 for r in rank_within(df, ["g"], ["i"]).collect())
